@@ -9,8 +9,10 @@ it is unset, which is the case in local tests.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs in this package at any scale: adaptive execution
@@ -70,3 +72,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable on this session."""
     shared_dir(spark)
+
+
+def ship_with_udfs(module_name: str) -> None:
+    """Send a module's code along with the Python UDFs defined in it.
+
+    Python workers on executors need not have this package installed: the
+    module is pickled by value, so its helper functions travel with each UDF.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
