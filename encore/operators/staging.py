@@ -31,12 +31,13 @@ def parse_user_id(c) -> F.Column:
     return strict_cast(blank_to_null(strip_space(c)), "int", "staging_events.userId")
 
 
-def stage_events(log_events: DataFrame) -> DataFrame:
+def stage_events(log_events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging rows of parsed log records, repeats kept, without ids.
 
     ``userId`` is trimmed and converted to int (empty gives NULL);
     ``itemInSession`` and ``status`` become smallint.  A value that does not fit
-    fails the job.  Other columns keep their values; ``log_file`` is dropped.
+    fails the job.  Other columns keep their values; ``log_file`` is dropped
+    unless listed in ``keep``, whose columns come first unchanged.
     """
     source_types = dict(log_events.dtypes)
     out = []
@@ -48,7 +49,7 @@ def stage_events(log_events: DataFrame) -> DataFrame:
             out.append(strict_cast(F.col(c), target, f"staging_events.{c}").alias(c))
         else:
             out.append(F.col(c))
-    return log_events.select(*out)
+    return log_events.select(*keep, *out)
 
 
 def stage_songs(song_records: DataFrame) -> DataFrame:

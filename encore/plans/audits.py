@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from encore.functions import timeparts
 from encore.functions.text import normalize_name, strip_space
 from encore.operators import constraints, star
+from encore.operators.components import bipartite_components
 from encore.plans import star as star_plans
 from encore.plans.star import STAR_CTES
 from encore.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
@@ -150,6 +151,22 @@ def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
                   ["artist_name", "artist_location", "artist_latitude", "artist_longitude"]))
 
 
+def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog artist ids that share a normalised name, grouped transitively.
+
+    Names are trimmed, inner white-space runs collapsed to one space, and
+    lower-cased; ids linked through any chain of shared names form a cluster
+    named by its smallest id.
+    """
+    catalog = tables.song_records(spark, data_dir).where(
+        F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull())
+    edges = catalog.select("artist_id", normalize_name("artist_name").alias("name_key"))
+    clusters = bipartite_components(edges, "artist_id", "name_key")
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "component").select(
+        "artist_id", F.col("component").alias("cluster_id"), "cluster_size")
+
+
 FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
 
