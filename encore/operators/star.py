@@ -3,8 +3,13 @@
 Each builder is a DataFrame -> DataFrame plan over staged rows.  Distinctness
 covers the whole output row (NULLs compare equal), never only the declared
 key, so a user whose level changed has one row per level and a song with a
-corrected duration one row per version.  NOT NULL guards sit below the
-DISTINCT, in its grouping keys, where no column pruning can drop them.
+corrected duration one row per version.
+
+With ``checked=True`` the NOT NULL guards form the top projection of the
+result, so they see exactly the built rows.  They are not placed lower in the
+plan: a filter on a guarded column would carry the guard with it below the
+title join and fire on plays that never become fact rows.  Stored tables are
+guarded inside the write (see :mod:`encore.sources.catalog`).
 """
 
 from __future__ import annotations
@@ -43,17 +48,17 @@ SONGPLAY_PAYLOAD = tuple(SONGPLAY_COLUMNS)
 
 def build_users(plays: DataFrame, checked: bool = True) -> DataFrame:
     """One row per distinct (user_id, first_name, last_name, gender, level) of plays."""
-    return _guard(_project(plays, USER_COLUMNS), USERS, checked).distinct()
+    return _guard(_project(plays, USER_COLUMNS).distinct(), USERS, checked)
 
 
 def build_songs(staged_songs: DataFrame, checked: bool = True) -> DataFrame:
     """One row per distinct (song_id, title, artist_id, year, duration) of the catalog."""
-    return _guard(_project(staged_songs, SONG_COLUMNS), SONGS, checked).distinct()
+    return _guard(_project(staged_songs, SONG_COLUMNS).distinct(), SONGS, checked)
 
 
 def build_artists(staged_songs: DataFrame, checked: bool = True) -> DataFrame:
     """One row per distinct (artist_id, name, location, latitude, longitude)."""
-    return _guard(_project(staged_songs, ARTIST_COLUMNS), ARTISTS, checked).distinct()
+    return _guard(_project(staged_songs, ARTIST_COLUMNS).distinct(), ARTISTS, checked)
 
 
 def time_rows(start_times: DataFrame) -> DataFrame:
@@ -68,10 +73,8 @@ def build_time(plays: DataFrame, checked: bool = True) -> DataFrame:
     Deduplicates on ``ts`` alone before deriving the fields, which are a
     function of it.
     """
-    start = plays.select(F.col("ts").alias("start_time"))
-    if checked:
-        start = guard_spec(start, TIME)
-    return time_rows(start.distinct())
+    start = plays.select(F.col("ts").alias("start_time")).distinct()
+    return _guard(time_rows(start), TIME, checked)
 
 
 def title_matches(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
@@ -87,16 +90,15 @@ def title_matches(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
     return plays.join(catalog, plays["song"] == catalog["title"], "inner")
 
 
-def songplay_rows(plays: DataFrame, staged_songs: DataFrame, checked: bool = True) -> DataFrame:
+def songplay_rows(plays: DataFrame, staged_songs: DataFrame, checked: bool = False) -> DataFrame:
     """Distinct songplays payload 8-tuples, without ids."""
-    rows = _project(title_matches(plays, staged_songs), SONGPLAY_COLUMNS)
-    if checked:
-        rows = guard_spec(rows, SONGPLAYS)
-    return rows.distinct()
+    rows = _project(title_matches(plays, staged_songs), SONGPLAY_COLUMNS).distinct()
+    return _guard(rows, SONGPLAYS, checked)
 
 
 def build_songplays(plays: DataFrame, staged_songs: DataFrame, checked: bool = True,
                     start: int = 0) -> DataFrame:
     """The songplays fact with dense ids ``start .. start + n - 1``."""
-    return with_dense_id(songplay_rows(plays, staged_songs, checked), SONGPLAY_PAYLOAD,
+    fact = with_dense_id(songplay_rows(plays, staged_songs), SONGPLAY_PAYLOAD,
                          "id", "bigint", start)
+    return _guard(fact, SONGPLAYS, checked)

@@ -61,7 +61,8 @@ def events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 titles by songplays joined to every songs row of their song_id."""
     per_song = _per_song(star_plans.songplay_rows(spark, data_dir))
-    songs = build_songs(star_plans.staged_songs(spark, data_dir)).select("song_id", "title")
+    songs = build_songs(star_plans.staged_songs(spark, data_dir), checked=False).select(
+        "song_id", "title")
     per_title = (per_song.join(songs, "song_id").groupBy("title")
                  .agg(F.sum("n").cast("bigint").alias("n")))
     return top_k(per_title, 10, "n", ["title"])
@@ -79,8 +80,8 @@ def top_songs_with_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 (title, catalog artist name) pairs through songs and artists."""
     staged = star_plans.staged_songs(spark, data_dir)
     per_song = _per_song(star_plans.songplay_rows(spark, data_dir))
-    songs = build_songs(staged).select("song_id", "title", "artist_id")
-    artists = build_artists(staged).select("artist_id", "name")
+    songs = build_songs(staged, checked=False).select("song_id", "title", "artist_id")
+    artists = build_artists(staged, checked=False).select("artist_id", "name")
     per_title_artist = (per_song.join(songs, "song_id").groupBy("title", "artist_id")
                         .agg(F.sum("n").alias("n")))
     counts = (per_title_artist.join(artists, "artist_id")
@@ -152,7 +153,8 @@ def top_songs_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     wd = timeparts.calendar_fields("start_time")["week_day"]
     per_song = (star_plans.songplay_rows(spark, data_dir)
                 .groupBy(wd.alias("week_day"), "song_id").agg(F.count(F.lit(1)).alias("n")))
-    songs = build_songs(star_plans.staged_songs(spark, data_dir)).select("song_id", "title")
+    songs = build_songs(star_plans.staged_songs(spark, data_dir), checked=False).select(
+        "song_id", "title")
     per_title = (per_song.join(songs, "song_id").groupBy("week_day", "title")
                  .agg(F.sum("n").cast("bigint").alias("n")))
     ranked = top_k_per_group(per_title, 3, ["week_day"], "n", ["title"])
@@ -171,7 +173,7 @@ def error_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_plays_via_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct songplays per catalog artist id, reached through the song."""
     per_song = _per_song(star_plans.songplay_rows(spark, data_dir))
-    links = (build_songs(star_plans.staged_songs(spark, data_dir))
+    links = (build_songs(star_plans.staged_songs(spark, data_dir), checked=False)
              .select("song_id", "artist_id").distinct())
     return (per_song.join(links, "song_id").groupBy("artist_id")
             .agg(F.sum("n").cast("bigint").alias("plays")))

@@ -39,7 +39,7 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "songs": star.build_songs(songs_in, checked=False),
         "artists": star.build_artists(songs_in, checked=False),
         "time": star.build_time(plays, checked=False),
-        "songplays": star.songplay_rows(plays, songs_in, checked=False)
+        "songplays": star.songplay_rows(plays, songs_in)
                          .withColumn("id", F.lit(0).cast("bigint")),
     }
     specs = {s.name: s for s in (USERS, SONGS, ARTISTS, TIME, SONGPLAYS)}
@@ -52,7 +52,7 @@ def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = [
         (STAGING_EVENTS, star_plans.staged_events(spark, data_dir)),
         (STAGING_SONGS, star_plans.staged_songs(spark, data_dir)),
-        (USERS, star_plans.build_users(spark, data_dir)),
+        (USERS, star.build_users(star_plans.plays(spark, data_dir), checked=False)),
     ]
     return _union([
         constraints.width_counts(df, spec.name,
@@ -62,14 +62,16 @@ def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and NULL values of each table's declared primary key."""
+    plays = star_plans.plays(spark, data_dir)
+    songs_in = star_plans.staged_songs(spark, data_dir)
     frames = [
         (star_plans.stage_log_events(spark, data_dir), "staging_events", "id"),
         (star_plans.stage_song_records(spark, data_dir), "staging_songs", "id"),
-        (star_plans.build_users(spark, data_dir), "users", "user_id"),
-        (star_plans.build_songs(spark, data_dir), "songs", "song_id"),
-        (star_plans.build_artists(spark, data_dir), "artists", "artist_id"),
-        (star_plans.build_time(spark, data_dir), "time", "start_time"),
-        (star_plans.build_songplays(spark, data_dir), "songplays", "id"),
+        (star.build_users(plays, checked=False), "users", "user_id"),
+        (star.build_songs(songs_in, checked=False), "songs", "song_id"),
+        (star.build_artists(songs_in, checked=False), "artists", "artist_id"),
+        (star.build_time(plays, checked=False), "time", "start_time"),
+        (star.build_songplays(plays, songs_in, checked=False), "songplays", "id"),
     ]
     return _union([constraints.primary_key_report(df.select(key), name, key)
                    for df, name, key in frames])
@@ -78,11 +80,13 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays rows whose foreign key value is absent from the referenced table."""
     fact = star_plans.songplay_rows(spark, data_dir)
+    plays = star_plans.plays(spark, data_dir)
+    songs_in = star_plans.staged_songs(spark, data_dir)
     dims = {
-        "time": star_plans.build_time(spark, data_dir),
-        "users": star_plans.build_users(spark, data_dir),
-        "songs": star_plans.build_songs(spark, data_dir),
-        "artists": star_plans.build_artists(spark, data_dir),
+        "time": star.build_time(plays, checked=False),
+        "users": star.build_users(plays, checked=False),
+        "songs": star.build_songs(songs_in, checked=False),
+        "artists": star.build_artists(songs_in, checked=False),
     }
     return _union([constraints.foreign_key_report(fact, col, dims[ref], ref, ref_col)
                    for col, ref, ref_col in SONGPLAYS.foreign_keys])

@@ -93,19 +93,19 @@ def count_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count(build_users(spark, data_dir))
+    return _count(star.build_users(plays(spark, data_dir), checked=False))
 
 
 def count_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count(build_songs(spark, data_dir))
+    return _count(star.build_songs(staged_songs(spark, data_dir), checked=False))
 
 
 def count_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count(build_artists(spark, data_dir))
+    return _count(star.build_artists(staged_songs(spark, data_dir), checked=False))
 
 
 def count_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count(build_time(spark, data_dir))
+    return _count(star.build_time(plays(spark, data_dir), checked=False))
 
 
 # DuckDB statement of the staged and star tables, as common table expressions.
