@@ -7,7 +7,7 @@ folders would silently read as zero rows) and split large inputs across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,15 +25,15 @@ def read_log_prefix(spark: SparkSession, prefix: str, with_line_numbers: bool =
         df = reader.text(base)
         return df.select(_relative_key(F.col("_metadata.file_path"), base).alias("log_file"),
                          F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
-    whole = reader.option("wholetext", "true").text(base).select(
+    whole = reader.text(base, wholetext=True).select(
         _relative_key(F.col("_metadata.file_path"), base).alias("log_file"),
         F.split(F.col("value"), r"\r?\n").alias("lines"))
-    exploded = whole.select("log_file", F.posexplode("lines").alias("pos", "line"))
+    exploded = whole.select("log_file", F.size("lines").alias("n"),
+                            F.posexplode("lines").alias("pos", "line"))
     # A file ending in a newline yields one empty last element; drop it.
-    last = F.max("pos").over(Window.partitionBy("log_file"))
-    return (exploded.withColumn("_last", last)
-            .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-            .select("log_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
+    return exploded.where(~trailing).select(
+        "log_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def read_file_prefix(spark: SparkSession, prefix: str) -> DataFrame:
