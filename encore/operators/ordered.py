@@ -53,8 +53,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     """Add ``out``: the running sum of ``value`` per key in ``order``, rows inclusive.
 
     ``df`` must carry the bucket column produced by :func:`previous_in_order`.
+    Among rows equal in ``order``, larger values come first, so the rows that
+    open a run (value 1) lead their ties and every tied row gets the same sum.
     """
-    w = (Window.partitionBy(*keys, bucket_col).orderBy(*order)
+    w = (Window.partitionBy(*keys, bucket_col).orderBy(*order, F.col(value).desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = df.withColumn("__cum", F.sum(value).over(w))
     totals = df.groupBy(*keys, bucket_col).agg(F.sum(value).alias("__total"))
