@@ -48,7 +48,7 @@ def test_page_filter_and_columns_reach_the_scan(spark, data_dirs):
 
 def test_fact_is_aggregated_before_the_dimension_join(spark, data_dirs):
     plan = _plan(analytics.top_songs(spark, data_dirs["sf0.001"]))
-    # The per-song partial aggregate sits below the join with songs.
-    assert plan.index("SortMergeJoin") < plan.rindex("HashAggregate") or \
-        "BroadcastHashJoin" in plan
+    # The per-song aggregate of the fact sits below (after, in the text) the join with songs.
+    join_at = plan.index("Join")
+    assert plan.find("HashAggregate(keys=[song_id", join_at) > join_at
     assert "TakeOrderedAndProject" in plan
