@@ -24,6 +24,15 @@ def strip_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+_BLANK = r"(?U)^\s*$"
+
+
+def is_blank(c: str | Column) -> Column:
+    """True for an empty or all-white-space string (anchored, so it stops at the first
+    other character)."""
+    return _col(c).rlike(_BLANK)
+
+
 def blank_to_null(c: str | Column) -> Column:
     """``NULL`` for an empty string, the value otherwise."""
     x = _col(c)
