@@ -94,17 +94,17 @@ def _slug(page: str) -> str:
     return "n_" + page.lower().replace(" ", "_")
 
 
-def user_features(events: DataFrame, cutoff_ms: int) -> DataFrame:
-    """Per-user activity features from events strictly before ``cutoff_ms``.
+def daily_activity(events: DataFrame) -> DataFrame:
+    """One row per (user, UTC day): page counts, plays, seconds, span and last level.
 
-    Only users whose last event before the cutoff is at level 'free' are kept.
+    Snapshots are built from this table, so the log is scanned and shuffled
+    once however many snapshots a model uses.
     """
-    past = events.where(F.col("ts") < F.lit(cutoff_ms))
     page = F.col("page")
-    agg = past.groupBy("userId").agg(
+    return events.groupBy("userId", F.floor(F.col("ts") / F.lit(DAY_MS)).alias("day")).agg(
         *[F.count_if(page == F.lit(p)).alias(_slug(p)) for p in FEATURE_PAGES],
+        F.count_if(page == "Submit Upgrade").alias("submits"),
         F.countDistinct("sessionId").alias("sessions"),
-        F.countDistinct(F.floor(F.col("ts") / F.lit(DAY_MS))).alias("active_days"),
         F.coalesce(F.sum(F.when(page == PLAY_PAGE, F.col("length"))), F.lit(0.0)).alias("seconds"),
         F.min("registration").alias("registration"),
         F.max("ts").alias("last_ts"),
@@ -112,27 +112,49 @@ def user_features(events: DataFrame, cutoff_ms: int) -> DataFrame:
         F.max_by("level", F.struct("ts", "level")).alias("last_level"),
         F.count(F.lit(1)).alias("events"),
     )
+
+
+def user_features(daily: DataFrame, cutoff_day: int) -> DataFrame:
+    """Per-user features from the days before ``cutoff_day``; users free at the cutoff only.
+
+    ``sessions`` adds per-day session counts, so a session crossing midnight
+    counts on both days.
+    """
+    past = daily.where(F.col("day") < F.lit(cutoff_day))
+    cutoff_ms = cutoff_day * DAY_MS
+    agg = past.groupBy("userId").agg(
+        *[F.sum(_slug(p)).alias(_slug(p)) for p in FEATURE_PAGES],
+        F.sum("sessions").alias("sessions"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("seconds").alias("seconds"),
+        F.min("registration").alias("registration"),
+        F.max("last_ts").alias("last_ts"),
+        F.min("first_ts").alias("first_ts"),
+        F.max_by("last_level", F.struct("last_ts", "last_level")).alias("last_level"),
+        F.sum("events").alias("events"),
+    )
     return agg.where(F.col("last_level") == "free").select(
-        "userId", *[_slug(p) for p in FEATURE_PAGES], "sessions", "active_days", "seconds", "events",
+        "userId", *[_slug(p) for p in FEATURE_PAGES], "sessions", "active_days", "seconds",
+        "events",
         ((F.lit(cutoff_ms) - F.coalesce(F.col("registration"), F.col("first_ts").cast("double")))
          / F.lit(DAY_MS)).alias("tenure_days"),
         ((F.lit(cutoff_ms) - F.col("last_ts")) / F.lit(DAY_MS)).alias("idle_days"),
-        F.lit(cutoff_ms).alias("cutoff"))
+        F.lit(cutoff_day).alias("cutoff"))
 
 
-def upgrade_labels(events: DataFrame, cutoff_ms: int, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """1 for users who submit an upgrade within the horizon after the cutoff."""
-    end = cutoff_ms + horizon_days * DAY_MS
-    window = events.where((F.col("ts") >= F.lit(cutoff_ms)) & (F.col("ts") < F.lit(end))
-                          & (F.col("page") == "Submit Upgrade"))
+def upgrade_labels(daily: DataFrame, cutoff_day: int, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """1 for users who submit an upgrade within the horizon after the cutoff day."""
+    window = daily.where((F.col("day") >= F.lit(cutoff_day))
+                         & (F.col("day") < F.lit(cutoff_day + horizon_days))
+                         & (F.col("submits") > 0))
     return window.select("userId").distinct().withColumn("label", F.lit(1.0))
 
 
-def snapshots(events: DataFrame, cutoffs: list[int]) -> DataFrame:
+def snapshots(daily: DataFrame, cutoff_days: list[int]) -> DataFrame:
     frames = []
-    for c in cutoffs:
-        feats = user_features(events, c)
-        labelled = feats.join(upgrade_labels(events, c), "userId", "left").fillna({"label": 0.0})
+    for c in cutoff_days:
+        labelled = user_features(daily, c).join(upgrade_labels(daily, c), "userId", "left") \
+            .fillna({"label": 0.0})
         frames.append(labelled)
     out = frames[0]
     for f in frames[1:]:
@@ -144,10 +166,9 @@ FEATURE_COLUMNS = [_slug(p) for p in FEATURE_PAGES] + [
     "sessions", "active_days", "seconds", "events", "tenure_days", "idle_days"]
 
 
-def _weekly_cutoffs(first_ms: int, last_ms: int, horizon_days: int) -> list[int]:
-    start = first_ms + 14 * DAY_MS
-    stop = last_ms - horizon_days * DAY_MS
-    return list(range(start, stop + 1, 7 * DAY_MS))
+def _weekly_cutoffs(first_day: int, last_day: int, horizon_days: int) -> list[int]:
+    """Cutoff days every 7 days, after two weeks of history, leaving a full horizon."""
+    return list(range(first_day + 14, last_day - horizon_days + 1, 7))
 
 
 def fit_upgrade_model(events: DataFrame, horizon_days: int = HORIZON_DAYS):
@@ -156,11 +177,12 @@ def fit_upgrade_model(events: DataFrame, horizon_days: int = HORIZON_DAYS):
     Returns ``(model, auc)``; ``auc`` is None when the held-out snapshot has a
     single class.
     """
-    bounds = events.agg(F.min("ts"), F.max("ts")).first()
+    daily = daily_activity(events).checkpoint(eager=True)
+    bounds = daily.agg(F.min("day"), F.max("day")).first()
     cutoffs = _weekly_cutoffs(int(bounds[0]), int(bounds[1]), horizon_days)
     if len(cutoffs) < 2:
         raise ValueError("the log spans too little time for a held-out snapshot")
-    data = snapshots(events, cutoffs).fillna(0.0)
+    data = snapshots(daily, cutoffs).fillna(0.0)
     data = data.checkpoint(eager=True)
     train = data.where(F.col("cutoff") < F.lit(cutoffs[-1]))
     test = data.where(F.col("cutoff") == F.lit(cutoffs[-1]))
@@ -179,9 +201,9 @@ def fit_upgrade_model(events: DataFrame, horizon_days: int = HORIZON_DAYS):
     return model, auc
 
 
-def score_free_users(events: DataFrame, model, as_of_ms: int) -> DataFrame:
-    """Upgrade probability of every user who is free at ``as_of_ms``."""
-    feats = user_features(events, as_of_ms + 1).fillna(0.0)
+def score_free_users(events: DataFrame, model, as_of_day: int) -> DataFrame:
+    """Upgrade probability of every user who is free at the end of ``as_of_day``."""
+    feats = user_features(daily_activity(events), as_of_day + 1).fillna(0.0)
     return model.transform(feats).select(
         F.col("userId").alias("user_id"),
         vector_to_array("probability")[1].alias("upgrade_score"))
@@ -198,8 +220,8 @@ def predict_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     events = star_plans.staged_events(spark, data_dir).where(
         F.col("userId").isNotNull() & F.col("ts").isNotNull())
     model, _ = fit_upgrade_model(events)
-    last = events.agg(F.max("ts")).first()[0]
-    scores = score_free_users(events, model, int(last)).withColumn(
+    last_day = events.agg(F.max(F.floor(F.col("ts") / F.lit(DAY_MS)))).first()[0]
+    scores = score_free_users(events, model, int(last_day)).withColumn(
         "neg_score", -F.col("upgrade_score"))
     ranked = with_dense_id(scores, ["neg_score", "user_id"], "rank", "int", start=1)
     return ranked.select("user_id", "upgrade_score", "rank")
