@@ -84,7 +84,7 @@ def test_overflowing_item_in_session_fails_staging(spark):
         spark, [event_record(1, "1", "free", "Home", None, None, 1, itemInSession=40000)],
         [song_record("S1", "Alpha", "A1", "Ann", "Oslo", 2001, 1.0)])
     with pytest.raises(Exception, match="itemInSession"):
-        star.count_staging_events(spark, folder).collect()
+        star.stage_log_events(spark, folder).collect()
 
 
 def test_user_id_is_trimmed(spark):
