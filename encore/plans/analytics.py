@@ -199,7 +199,7 @@ GROUP BY s.title ORDER BY n DESC, s.title ASC NULLS LAST LIMIT 10
 """
 
 TOP_ARTISTS_SQL = STAR_CTES + """
-SELECT artist_id AS artist_name, COUNT(artist_id) AS n FROM songplays
+SELECT artist_id AS artist_name, COUNT(*) AS n FROM songplays
 GROUP BY artist_id ORDER BY n DESC, artist_name ASC NULLS LAST LIMIT 10
 """
 

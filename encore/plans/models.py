@@ -26,8 +26,9 @@ DAY_MS = 86_400_000
 # -- recommend_songs -------------------------------------------------------------
 
 def play_counts(songplays: DataFrame) -> DataFrame:
-    """Implicit feedback: plays per (user, catalog song) from songplays rows."""
-    return songplays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("plays"))
+    """Implicit feedback: plays per (user, catalog song) from songplays rows with both ids."""
+    known = songplays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
+    return known.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("plays"))
 
 
 def recommend_unplayed(counts: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10,
