@@ -37,6 +37,9 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     inner = b.select("*", F.row_number().over(w).alias(_RN),
                      *[F.lag(v).over(w).alias(prefix + v) for v in values])
+    # The summary reads only the key, order and value columns and aggregates
+    # partially before its shuffle.  ``df`` is read by both branches, so callers
+    # pass a materialised input when producing it is costly.
     last = b.groupBy(*keys, _BUCKET).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), _order_struct(order)).alias("__last"))
     wb = Window.partitionBy(*keys).orderBy(_BUCKET)

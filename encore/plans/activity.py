@@ -17,6 +17,7 @@ from encore.operators import ordered
 from encore.operators.staging import PLAY_PAGE
 from encore.plans import star as star_plans
 from encore.plans.star import STAR_CTES
+from encore.session import ensure_checkpoint_dir
 
 INACTIVITY_GAP_MS = 1_800_000
 # Block size of itemInSession positions used to split long sessions.
@@ -43,19 +44,33 @@ def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize(events: DataFrame, gap_ms: int = INACTIVITY_GAP_MS) -> DataFrame:
     """Sessions of distinct staged events per user, split by inactivity gaps.
 
-    Returns ``user_id, session_no, start_ts, end_ts, events, plays``.
+    ``events`` needs ``userId``, ``ts`` and ``page``.  Returns
+    ``user_id, session_no, start_ts, end_ts, events, plays``.
     """
-    numbered = ordered.gap_sessions(events, "userId", "ts", gap_ms)
+    narrow = events.select("userId", "ts", _is_play().alias("is_play"))
+    numbered = ordered.gap_sessions(narrow, "userId", "ts", gap_ms)
     return numbered.groupBy(F.col("userId").alias("user_id"), "session_no").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("events"), F.count_if(_is_play()).alias("plays"))
+        F.count(F.lit(1)).alias("events"), F.count_if("is_play").alias("plays"))
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, for jobs that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user sessions separated by more than 30 minutes without events."""
+    """Per-user sessions separated by more than 30 minutes without events.
+
+    The deduplicated events are materialised once, narrowed to the three
+    columns the sessions need, because the bucketed operators read them in
+    several branches.
+    """
     events = (star_plans.staged_events(spark, data_dir)
-              .where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct())
-    return sessionize(events)
+              .where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct()
+              .select("userId", "ts", "page"))
+    return sessionize(_materialized(events))
 
 
 def level_history(events: DataFrame) -> DataFrame:
@@ -127,8 +142,8 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of one title directly followed by another within a session."""
-    plays = (star_plans.plays(spark, data_dir).where(F.col("song").isNotNull())
-             .distinct().select("sessionId", "itemInSession", "ts", "song"))
+    plays = _materialized(star_plans.plays(spark, data_dir).where(F.col("song").isNotNull())
+                          .distinct().select("sessionId", "itemInSession", "ts", "song"))
     block = F.floor(F.col("itemInSession") / F.lit(POSITION_BLOCK)).cast("bigint")
     pairs = ordered.consecutive_pairs(plays, "sessionId", ["itemInSession", "ts", "song"],
                                       "song", block)
