@@ -179,6 +179,22 @@ def artist_plays_via_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("plays")))
 
 
+def artist_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners per catalog artist id and UTC day, reached through the song.
+
+    Songplays are first reduced to distinct (song_id, day, user) triples, so a
+    user playing an artist many times a day counts once and the join to the
+    song-artist links moves one row per triple, not per play.
+    """
+    triples = (star_plans.songplay_rows(spark, data_dir)
+               .select("song_id", timeparts.epoch_ms_to_date("start_time").alias("activity_date"),
+                       "user_id").where(F.col("user_id").isNotNull()).distinct())
+    links = (build_songs(star_plans.staged_songs(spark, data_dir), checked=False)
+             .select("song_id", "artist_id").distinct())
+    return (triples.join(links, "song_id").groupBy("artist_id", "activity_date")
+            .agg(F.countDistinct("user_id").alias("listeners")))
+
+
 COUNT_TITLE_MATCHES_SQL = STAR_CTES + """
 SELECT COUNT(*) AS n FROM staged_events e JOIN staged_songs s ON e.song = s.title
 """
@@ -274,3 +290,14 @@ FROM songplays sp JOIN (SELECT DISTINCT song_id, artist_id FROM songs_dim) l
   ON sp.song_id = l.song_id
 GROUP BY l.artist_id
 """
+
+ARTIST_DAILY_LISTENERS_SQL = STAR_CTES + """
+SELECT l.artist_id,
+       CAST(make_timestamp(((sp.start_time - sp.start_time % 1000) // 1000) * 1000000) AS DATE)
+         AS activity_date,
+       COUNT(DISTINCT sp.user_id) AS listeners
+FROM songplay_rows sp JOIN (SELECT DISTINCT song_id, artist_id FROM songs_dim) l
+  ON sp.song_id = l.song_id
+WHERE sp.user_id IS NOT NULL
+GROUP BY ALL
+"""

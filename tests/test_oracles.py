@@ -43,6 +43,8 @@ PAIRS = {
     "error_events_by_day": (analytics.error_events_by_day, analytics.ERROR_EVENTS_BY_DAY_SQL),
     "artist_plays_via_catalog": (analytics.artist_plays_via_catalog,
                                  analytics.ARTIST_PLAYS_VIA_CATALOG_SQL),
+    "artist_daily_listeners": (analytics.artist_daily_listeners,
+                               analytics.ARTIST_DAILY_LISTENERS_SQL),
     "not_null_violations": (audits.not_null_violations, audits.NOT_NULL_VIOLATIONS_SQL),
     "width_violations": (audits.width_violations, audits.WIDTH_VIOLATIONS_SQL),
     "audit_primary_keys": (audits.audit_primary_keys, audits.AUDIT_PRIMARY_KEYS_SQL),
