@@ -21,11 +21,16 @@ from encore.sources.catalog import Warehouse
 from encore.plans import star as star_plans
 
 
-def append_log_lines(wh: Warehouse, lines: DataFrame, max_errors: int = 0) -> None:
-    """Check, type and append log lines to ``staging_events`` of ``wh``."""
-    jsonload.check_error_allowance(jsonload.bad_log_lines(lines).select("log_file", "line_no"),
-                                   max_errors, STAGING_EVENTS.name, "lines")
-    typed = jsonload.staged_log_lines(lines).select(*LOG_FIELDS)
+def append_log_lines(wh: Warehouse, lines: DataFrame, max_errors: int = 0,
+                     paths: list[str] | None = None) -> None:
+    """Check, type and append log lines to ``staging_events`` of ``wh``.
+
+    ``paths`` is an optional JSONPaths list filling the columns by position.
+    """
+    jsonload.check_error_allowance(
+        jsonload.bad_log_lines(lines, paths).select("log_file", "line_no"),
+        max_errors, STAGING_EVENTS.name, "lines")
+    typed = jsonload.staged_log_lines(lines, paths).select(*LOG_FIELDS)
     wh.append(STAGING_EVENTS, with_event_ids(typed, start=wh.max_id(STAGING_EVENTS) + 1))
     wh.analyze(STAGING_EVENTS.name)
 

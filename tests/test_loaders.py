@@ -187,3 +187,18 @@ def test_file_prefix_readers_descend_into_folders(spark, scratch):
     assert sorted(r.userId for r in staged.collect()) == [1, 2, 3]
     raw = files.read_file_prefix(spark, root)
     assert raw.where(F.col("path") == "b.json").count() == 1
+
+
+def test_jsonpaths_fill_columns_by_position(spark, scratch):
+    paths = jsonload.default_jsonpaths()
+    paths[0] = "$['a']['b'][1]"
+    paths[1] = "$['no']"
+    lines = _lines(spark, ['{"a": {"b": [5, 6]}, "page": "Home", "userId": "4"}'])
+    row = jsonload.staged_log_lines(lines, paths).first()
+    assert (row.artist, row.auth, row.page, row.userId) == ("6", None, "Home", 4)
+    with pytest.raises(ValueError, match="paths for"):
+        jsonload.staged_log_lines(lines, paths[:5])
+    spec = os.path.join(scratch, "paths.json")
+    with open(spec, "w") as fh:
+        json.dump({"jsonpaths": paths}, fh)
+    assert jsonload.read_jsonpaths(spark, spec) == paths
