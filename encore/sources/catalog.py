@@ -84,12 +84,14 @@ class Warehouse:
         NOT NULL (and optionally width) guards run inside the write tasks, so a
         violation fails the job before the commit and the table keeps its rows.
         Unbucketed tables with a sort key are range-partitioned and sorted on
-        it; bucketed tables are clustered by the bucket key so each task writes
-        one file per bucket.
+        it.  Bucketed tables are rebalanced on the bucket key: rows of a bucket
+        meet in few tasks (few files per bucket), and adaptive execution splits
+        a bucket that holds a large share of the rows, such as a hit song's,
+        over several tasks instead of one.
         """
         out = guard_spec(rows.select(*spec.column_names), spec, check_widths)
         if spec.bucket_by:
-            out = out.repartition(self.buckets, spec.bucket_by)
+            out = out.hint("rebalance", spec.bucket_by)
             if spec.sort_by:
                 out = out.sortWithinPartitions(spec.sort_by)
         elif spec.sort_by:
