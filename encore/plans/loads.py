@@ -15,22 +15,32 @@ from pyspark.sql import functions as F
 from encore.functions import timeparts
 from encore.operators.staging import with_event_ids, with_song_ids
 from encore.schema import LOG_FIELDS, LOG_NUMERIC_FIELDS, STAGING_EVENTS, STAGING_SONGS
-from encore.session import new_run_dir
+from encore.session import ensure_checkpoint_dir, new_run_dir
 from encore.sources import jsonload, tables
 from encore.sources.catalog import Warehouse
 from encore.plans import star as star_plans
 
 
+def parsed_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
+    """Log lines parsed once and materialised in the shared checkpoint folder.
+
+    The allowance check, the id sampling and the write each read the parsed
+    rows; materialising them keeps the JSON parse to one pass over the input.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    return jsonload.parse_log_lines(lines, paths).checkpoint(eager=True)
+
+
 def append_log_lines(wh: Warehouse, lines: DataFrame, max_errors: int = 0,
                      paths: list[str] | None = None) -> None:
     """Check, type and append log lines to ``staging_events`` of ``wh``.
 
     ``paths`` is an optional JSONPaths list filling the columns by position.
     """
-    jsonload.check_error_allowance(
-        jsonload.bad_log_lines(lines, paths).select("log_file", "line_no"),
-        max_errors, STAGING_EVENTS.name, "lines")
-    typed = jsonload.staged_log_lines(lines, paths).select(*LOG_FIELDS)
+    parsed = parsed_lines(lines, paths)
+    bad = parsed.where(F.col(jsonload.REASON).isNotNull()).select("log_file", "line_no")
+    jsonload.check_error_allowance(bad, max_errors, STAGING_EVENTS.name, "lines")
+    typed = parsed.where(F.col(jsonload.REASON).isNull()).select(*LOG_FIELDS)
     wh.append(STAGING_EVENTS, with_event_ids(typed, start=wh.max_id(STAGING_EVENTS) + 1))
     wh.analyze(STAGING_EVENTS.name)
 
@@ -71,12 +81,13 @@ def quarantine_bad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     to a ``quarantine`` table, which is returned.
     """
     wh = _fresh(spark, "quarantine", [STAGING_EVENTS])
-    lines = tables.log_lines(spark, data_dir)
-    typed = jsonload.staged_log_lines(lines).select(*LOG_FIELDS)
+    parsed = parsed_lines(tables.log_lines(spark, data_dir))
+    typed = parsed.where(F.col(jsonload.REASON).isNull()).select(*LOG_FIELDS)
     wh.append(STAGING_EVENTS, with_event_ids(typed, start=wh.max_id(STAGING_EVENTS) + 1))
     target = wh.name("quarantine")
-    jsonload.bad_log_lines(lines).write.mode("append").option(
-        "path", f"{wh.root}/quarantine").saveAsTable(target)
+    bad = parsed.where(F.col(jsonload.REASON).isNotNull()).select(
+        "log_file", "line_no", "line", jsonload.REASON)
+    bad.write.mode("append").option("path", f"{wh.root}/quarantine").saveAsTable(target)
     return wh.spark.table(target)
 
 

@@ -202,3 +202,31 @@ def test_jsonpaths_fill_columns_by_position(spark, scratch):
     with open(spec, "w") as fh:
         json.dump({"jsonpaths": paths}, fh)
     assert jsonload.read_jsonpaths(spark, spec) == paths
+
+
+def test_schema_drift_matches_python(spark, data_dirs):
+    from collections import Counter
+    numeric = {"itemInSession", "length", "registration", "sessionId", "status", "ts"}
+    declared = set(LOG_FIELDS)
+    path = os.path.join(data_dirs["sf0.01"], "log_lines.parquet")
+    expected = Counter()
+    for r in pq.read_table(path).to_pylist():
+        line = r["line"]
+        if line.strip() == "":
+            continue
+        try:
+            obj = json.loads(line)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for k in declared - obj.keys():
+            expected[(k, "missing")] += 1
+        for k in obj.keys() - declared:
+            expected[(k, "extra")] += 1
+        for k in numeric & obj.keys():
+            if isinstance(obj[k], str):
+                expected[(k, "number_as_text")] += 1
+    got = {(r.key, r.kind): r.lines for r in loads.log_schema_drift(spark, data_dirs["sf0.01"])
+           .collect()}
+    assert got == dict(expected)
