@@ -35,11 +35,21 @@ ship_with_udfs(__name__)
 INACTIVITY_GAP_MS = 1_800_000
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isFile()
+
+
+def _has_output(spark: SparkSession, path: str) -> bool:
+    """Whether a sink folder exists yet (no batch may have written it)."""
+    return _status(spark, path) is not None
 
 
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -116,18 +126,15 @@ def stream_songplays(spark: SparkSession, data_dir: str, source: str | None = No
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = 0
-        try:
+        if _has_output(spark, output):
             earlier = spark.read.parquet(output).where(F.col("batch") < batch_id).count()
-        except Exception:
-            earlier = 0
         with_ids = with_dense_id(batch, star.SONGPLAY_PAYLOAD, "id", "bigint", start=earlier)
         with_ids.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     _run(rows.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
-    try:
-        return spark.read.parquet(output).drop("batch")
-    except Exception:
+    if not _has_output(spark, output):
         return star_plans.build_songplays(spark, data_dir).limit(0)
+    return spark.read.parquet(output).drop("batch")
 
 
 def stream_plays_by_weekday(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -257,10 +264,9 @@ def stream_inactivity_sessions(spark: SparkSession, data_dir: str, source: str |
             f"{output}/b={batch_id}")
 
     _run(sessions.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    try:
-        emitted = spark.read.parquet(output)
-    except Exception:
+    if not _has_output(spark, output):
         return spark.createDataFrame([], SESSION_OUTPUT)
+    emitted = spark.read.parquet(output)
     latest = emitted.groupBy("user_id").agg(F.max("batch").alias("batch"))
     return emitted.join(latest, ["user_id", "batch"]).select(*SESSION_OUTPUT.fieldNames())
 

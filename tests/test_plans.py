@@ -52,3 +52,10 @@ def test_fact_is_aggregated_before_the_dimension_join(spark, data_dirs):
     join_at = plan.index("Join")
     assert plan.find("HashAggregate(keys=[song_id", join_at) > join_at
     assert "TakeOrderedAndProject" in plan
+
+
+def test_top_three_per_weekday_limits_before_the_shuffle(spark, data_dirs):
+    df = analytics.top_songs_per_weekday(spark, data_dirs["sf0.001"])
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
