@@ -63,7 +63,7 @@ def test_audits_expose_repeated_and_orphan_keys(spark, edge_dir):
     assert fk["song_id"].orphan_rows == 0
 
 
-def test_edge_tables_match_reference_sql(spark, edge_dir):
+def test_edge_tables_match_duckdb_statements(spark, edge_dir):
     assert_same(star.build_songplays(spark, edge_dir), star.BUILD_SONGPLAYS_SQL, edge_dir)
     assert_same(star.build_time(spark, edge_dir), star.BUILD_TIME_SQL, edge_dir)
     assert_same(star.stage_log_events(spark, edge_dir), star.STAGE_LOG_EVENTS_SQL, edge_dir)

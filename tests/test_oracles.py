@@ -82,7 +82,7 @@ PAIRS = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, data_dirs, name):
+def test_matches_duckdb_statement(spark, data_dirs, name):
     fn, sql = PAIRS[name]
     assert_same(fn(spark, data_dirs["sf0.01"]), sql, data_dirs["sf0.01"])
 
