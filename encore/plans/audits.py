@@ -171,6 +171,29 @@ def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "artist_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
+# Connected components by recursive reachability over ids that share a name key.
+ARTIST_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT artist_id,
+           lower(regexp_replace(regexp_replace(artist_name, '^\s+|\s+$', '', 'g'),
+                                '\s+', ' ', 'g')) AS name_key
+    FROM song_records WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL
+), links AS (
+    SELECT DISTINCT a.artist_id AS src, b.artist_id AS dst
+    FROM edges a JOIN edges b ON a.name_key = b.name_key
+), reach(src, dst) AS (
+    SELECT src, dst FROM links
+    UNION
+    SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
+), clusters AS (
+    SELECT src AS artist_id, MIN(dst) AS cluster_id FROM reach GROUP BY src
+)
+SELECT c.artist_id, c.cluster_id, s.cluster_size
+FROM clusters c JOIN (SELECT cluster_id, COUNT(*) AS cluster_size FROM clusters
+                      GROUP BY cluster_id) s USING (cluster_id)
+"""
+
+
 FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
 

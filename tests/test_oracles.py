@@ -54,6 +54,8 @@ PAIRS = {
     "duplicate_log_events": (audits.duplicate_log_events, audits.DUPLICATE_LOG_EVENTS_SQL),
     "catalog_conflicts": (audits.catalog_conflicts, audits.CATALOG_CONFLICTS_SQL),
     "late_arrivals": (audits.late_arrivals, audits.LATE_ARRIVALS_SQL),
+    "artist_identity_clusters": (audits.artist_identity_clusters,
+                                 audits.ARTIST_IDENTITY_CLUSTERS_SQL),
     "app_sessions": (activity.app_sessions, activity.APP_SESSIONS_SQL),
     "inactivity_sessions": (activity.inactivity_sessions, activity.INACTIVITY_SESSIONS_SQL),
     "user_level_history": (activity.user_level_history, activity.USER_LEVEL_HISTORY_SQL),
