@@ -9,7 +9,6 @@ reset doubles every table; a full refresh resets first and is safe to repeat.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import staging, star
 from encore.plans import loads
