@@ -230,3 +230,15 @@ def test_schema_drift_matches_python(spark, data_dirs):
     got = {(r.key, r.kind): r.lines for r in loads.log_schema_drift(spark, data_dirs["sf0.01"])
            .collect()}
     assert got == dict(expected)
+
+
+def test_partitioned_write_has_one_folder_per_event_date(spark, data_dirs):
+    from encore.functions import timeparts
+    out = loads.partition_log_events_by_date(spark, data_dirs["sf0.001"])
+    files = out.inputFiles()
+    dates = {f.split("event_date=")[1].split("/")[0] for f in files}
+    expected = {r.d for r in spark.read.parquet(
+        os.path.join(data_dirs["sf0.001"], "log_events.parquet")).select(
+        timeparts.epoch_ms_to_date("ts").cast("string").alias("d")).distinct().collect()}
+    assert dates == expected
+    assert out.count() == 1518

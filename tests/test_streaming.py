@@ -88,3 +88,29 @@ def test_hourly_watermark_counts_are_bounded_by_batch_counts(spark, data_dirs, s
     total = sum(r.plays for r in out.collect())
     plays = star.plays(spark, data_dirs["sf0.01"]).count()
     assert 0 < total <= plays
+
+
+def test_hourly_watermark_drops_records_that_arrive_too_late(spark, data_dirs):
+    from fixtures import event_record
+    from encore.schema import RAW_LOG_EVENTS
+    folder = tempfile.mkdtemp(prefix="encore-late-")
+    hour = 3_600_000
+    base = 1_700_000_000_000 - 1_700_000_000_000 % hour
+    on_time = [event_record(base + hour * h + 1, "1", "free", "NextSong", "A", "B", 1)
+               for h in range(6)]
+    # Made-up late arrivals: three plays of the first hour, landing after hour 5 was seen.
+    late = [event_record(base + 2, "2", "free", "NextSong", "A", "B", 2) for _ in range(3)]
+    spark.createDataFrame(on_time, RAW_LOG_EVENTS).coalesce(1).write.parquet(f"{folder}/a")
+    spark.createDataFrame(late, RAW_LOG_EVENTS).coalesce(1).write.parquet(f"{folder}/b")
+    flat = os.path.join(folder, "flat")
+    os.makedirs(flat)
+    for i, sub in enumerate(("a", "b")):
+        for name in sorted(os.listdir(os.path.join(folder, sub))):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(folder, sub, name), os.path.join(flat, f"{i}-{name}"))
+    out = streams.stream_hourly_plays_watermark(spark, data_dirs["sf0.01"], source=flat,
+                                                max_files_per_trigger=1, lateness="2 hours")
+    counts = {r.hour_start.hour: r.plays for r in out.collect()}
+    first = min(counts)
+    assert counts[first] == 1
+    assert sum(counts.values()) < len(on_time) + len(late)
