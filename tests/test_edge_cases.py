@@ -129,3 +129,18 @@ def test_time_fields_are_smallint(spark, edge_dir):
                                                   "week_day"))
     assert star.build_time(spark, edge_dir).where(F.col("start_time") == 1541375999999) \
         .first().hour == 23
+
+
+@pytest.mark.parametrize("fn", [star.build_songplays, analytics.plays_by_weekday,
+                                analytics.top_songs_per_weekday],
+                         ids=lambda f: f.__name__)
+def test_results_do_not_depend_on_partition_count(spark, data_dirs, fn):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(_rows(fn(spark, data_dirs["sf0.001"])))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
