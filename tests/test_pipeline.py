@@ -84,3 +84,15 @@ def test_replicated_join_broadcasts_only_under_the_threshold(spark, data_dirs):
     big = join_replicated(fact, dim, "user_id", dim_bytes=10**12, threshold=10_000)
     assert "broadcast" in small._jdf.queryExecution().optimizedPlan().toString().lower()
     assert small.count() == big.count()
+
+
+def test_loading_staging_twice_doubles_rows_with_unique_ids(spark, data_dirs):
+    from encore.schema import STAGING_EVENTS, STAGING_SONGS
+    d = data_dirs["sf0.001"]
+    wh = Warehouse(spark, new_run_dir(spark, "stage-twice"))
+    wh.reset([STAGING_EVENTS, STAGING_SONGS])
+    for _ in range(2):
+        pipeline.load_staging(wh, tables.log_lines(spark, d), tables.song_files(spark, d))
+    for name, once in (("staging_events", 307), ("staging_songs", 14)):
+        ids = [r.id for r in wh.table(name).select("id").collect()]
+        assert sorted(ids) == list(range(2 * once))
