@@ -137,7 +137,9 @@ def join_replicated(fact: DataFrame, dim: DataFrame, on: str | list[str], dim_by
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    digits = "".join(ch for ch in value if ch.isdigit() or ch == "-")
-    scale = 1024 * 1024 if value.lower().endswith(("m", "mb")) else 1
-    return int(digits) * scale if digits else 10485760
+    """The session's broadcast threshold in bytes (values such as ``10MB`` allowed)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b").strip()
+    if value.lstrip("-").isdigit():
+        return int(value)
+    utils = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+    return int(utils.byteStringAsBytes(value))
