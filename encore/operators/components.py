@@ -2,9 +2,11 @@
 
 Nodes on the left (ids) link to nodes on the right (keys).  Each id starts
 with its own label; every round gives each key the smallest label of its ids
-and then each id the smallest label of its keys.  Labels only decrease, and
-the loop ends when a round changes none, so every id ends with the smallest
-id of its component.  Rounds are proportional to the component diameter.
+and then each id the smallest label of its keys, and then lets each id jump to
+the label of the id that its label names.  Labels only decrease, and the loop
+ends when a round changes none, so every id ends with the smallest id of its
+component.  The jumps halve long chains, so rounds grow with the logarithm of
+the component diameter in the usual case.
 
 Each round is two partially aggregated ``min`` group-bys, so a key shared by
 very many ids costs no single task more than its partition; the label table
@@ -34,10 +36,14 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
                    .groupBy(right).agg(F.min("label").alias("key_label")))
         proposed = (edges.join(per_key, right)
                     .groupBy(left).agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, left, "left")
+        lowered = (labels.join(proposed, left, "left")
                    .select(left, F.least("label", F.coalesce("proposed", "label")).alias("label"),
                            (F.col("proposed") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint(eager=True)
+        lowered = lowered.checkpoint(eager=True)
+        jumps = lowered.where("changed").select(F.col(left).alias("label"),
+                                                F.col("label").alias("jump"))
+        updated = (lowered.join(jumps, "label", "left")
+                   .select(left, F.coalesce("jump", "label").alias("label"), "changed"))
         if updated.where("changed").limit(1).count() == 0:
             return updated.select(left, F.col("label").alias("component"))
         labels = updated.select(left, "label")
