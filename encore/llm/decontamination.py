@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from encore.llm.words import alnum_words, text_bytes, without_ids
 from encore.session import new_run_dir, ship_with_udfs
@@ -204,7 +205,7 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     return found
 
 
-@arrow_udf("string")
+@arrow_udf(StringType())
 def _joined_digest(items: pa.Array) -> pa.Array:
     """SHA-256 in hex of each list of strings, comma-joined."""
     return pa.array([hashlib.sha256(",".join(row or ()).encode()).hexdigest()
@@ -248,7 +249,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
         ((n_hit > 0) & (hit_share * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
-@arrow_udf("array<struct<doc_id: long, n_words: long>>")
+@arrow_udf(ArrayType(StructType().add("doc_id", "long").add("n_words", "long")))
 def _with_lengths(doc_ids: pa.Array, doc_starts: pa.Array) -> pa.Array:
     """Pairs of document id and number of words for each shard."""
     return pa.array([[{"doc_id": doc, "n_words": size} for doc, size in

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType
 
 from encore.llm.words import text_bytes
 from encore.session import ensure_checkpoint_dir, ship_with_udfs
@@ -29,7 +30,7 @@ MAX_FILTER_BITS = 1 << 28
 SEGMENT_BITS = 1 << 18
 
 
-@arrow_udf("binary")
+@arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
     """SHA-256 of each text after lower-casing A-Z; a null text is empty."""
     return pa.array([hashlib.sha256(text.lower()).digest() for text in text_bytes(texts)],

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StructType
 
 from encore.llm.words import space_words, text_bytes
 from encore.session import ensure_checkpoint_dir, ship_with_udfs
@@ -90,7 +91,7 @@ def _pack_group(capacity: int) -> Callable[[tuple, pa.Table], pa.Table]:
     return run
 
 
-@arrow_udf("struct<size: long, cluster: binary>")
+@arrow_udf(StructType().add("size", "long").add("cluster", "binary"))
 def _size_and_cluster(texts: pa.Array) -> pa.Array:
     """Number of words of each text, and a digest that copies of a text share."""
     words = [space_words(text) for text in text_bytes(texts)]
