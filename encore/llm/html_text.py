@@ -55,8 +55,8 @@ ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?:script|style)\b[^>]*>.*?(?:</(?:script|style)\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?][^>]*>
+    |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
+    |<[!/?a-z][^>]*>
     |<[!/?a-z][^<>]*\Z""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
 
 
