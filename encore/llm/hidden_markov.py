@@ -56,7 +56,8 @@ class Model:
     def of(cls, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> Model:
         """The most likely model for expected counts, smoothed so that nothing is impossible."""
         start, move = start + 0.1, move + 0.1
-        emit = emit + 0.01 + 0.5 * emit.sum(axis=1, keepdims=True) / max(1.0, emit.sum())
+        # An unseen class gets half a token's share of the corpus in every state.
+        emit = emit + 1e-3 + 0.5 * emit.sum(axis=0) / max(1.0, emit.sum())
         return cls((start / start.sum()).astype(np.float32),
                    (move / move.sum(axis=1, keepdims=True)).astype(np.float32),
                    (emit / emit.sum(axis=0)).astype(np.float32))

@@ -109,7 +109,7 @@ def _link_bucket(prefix_bits: int, max_distance: int
         met = order[np.append(same, False) | np.append(False, same)]
         met = met[np.lexsort((flips[met], variants[met]))]
         # Each meeting fingerprint is linked to the one nearest to the shared variant.
-        first = np.append(True, variants[met[1:]] != variants[met[:-1]])
+        first = np.append(True, variants[met[1:]] != variants[met[:-1]])[:len(met)]
         centre = owners[met[first]][np.cumsum(first) - 1]
         pairs = np.unique(centre.astype(np.int64) * len(prints) + owners[met])
         left, right = pairs // len(prints), pairs % len(prints)

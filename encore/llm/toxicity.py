@@ -32,9 +32,9 @@ PREFIX_BYTES = 7
 CLASSIFIERS = 4
 MAX_POSITIVE = 4_000
 MAX_UNLABELLED = 16_000
-STEPS = 80
+STEPS = 200
 MIN_DEVIATIONS = 4
-PULL_TO_SCALE = 1e-5
+PULL_TO_SCALE = 1e-6
 # Labels of one document in so many are kept for measuring the classifier.
 FOLDS = 5
 
@@ -48,15 +48,26 @@ def text_features(text: bytes) -> np.ndarray:
 
 @dataclass
 class Rows:
-    """The features of several texts: all in one array, and where each text starts."""
+    """The features of several texts in one array, each text's part of it, and its norm."""
 
     features: np.ndarray
     sizes: np.ndarray
+    norms: np.ndarray
 
     @classmethod
     def of(cls, texts: list[np.ndarray]) -> Rows:
-        return cls(np.concatenate([np.empty(0, np.uint32), *texts]).astype(np.int64),
-                   np.array([len(text) for text in texts], np.int64))
+        sizes = np.array([len(text) for text in texts], np.int64)
+        return cls(np.concatenate([np.empty(0, np.uint32), *texts]).astype(np.int64), sizes,
+                   np.sqrt(np.maximum(sizes, 1)))
+
+    def only(self, chosen: np.ndarray) -> Rows:
+        """The same texts with the ``chosen`` features alone, numbered in their order."""
+        number = np.full(FEATURES, -1)
+        number[chosen] = np.arange(len(chosen))
+        features = number[self.features]
+        texts = np.repeat(np.arange(len(self.sizes)), self.sizes)[features >= 0]
+        return Rows(features[features >= 0], np.bincount(texts, minlength=len(self.sizes)),
+                    self.norms)
 
     def counts(self) -> np.ndarray:
         """The number of texts with each feature."""
@@ -66,12 +77,11 @@ class Rows:
         """Per text, the sum of its features' weights over the root of their number."""
         ends = np.cumsum(self.sizes)
         totals = np.append(0, np.cumsum(weights[self.features], dtype=np.float64))
-        return (totals[ends] - totals[ends - self.sizes]) / np.sqrt(np.maximum(self.sizes, 1))
+        return (totals[ends] - totals[ends - self.sizes]) / self.norms
 
-    def gradient(self, slopes: np.ndarray) -> np.ndarray:
+    def gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
         """Per feature, the gradient that belongs to these slopes of :meth:`sums`."""
-        slopes = np.repeat(slopes / np.sqrt(np.maximum(self.sizes, 1)), self.sizes)
-        return np.bincount(self.features, slopes, FEATURES)
+        return np.bincount(self.features, np.repeat(slopes / self.norms, self.sizes), size)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -99,7 +109,9 @@ def fit_positive_unlabelled(positive: Rows, unlabelled: Rows, prior: float,
     is prior * p(loss as toxic) + max(0, u(loss as clean) - prior * p(loss as clean)).
     """
     scale = feature_scale(positive, unlabelled)
-    weights = np.append(np.ones(FEATURES), 4 * np.log(prior / (1 - prior)))
+    chosen = np.flatnonzero(scale)
+    scale, positive, unlabelled = scale[chosen], positive.only(chosen), unlabelled.only(chosen)
+    weights = np.append(np.ones(len(chosen)), 4 * np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         on_positive = sigmoid(positive.sums(scale * weights[:-1]) + weights[-1])
@@ -113,14 +125,17 @@ def fit_positive_unlabelled(positive: Rows, unlabelled: Rows, prior: float,
             slope_positive -= prior * on_positive / len(on_positive)
             slope_unlabelled = on_unlabelled / len(on_unlabelled)
         gradient = np.append(
-            scale * (positive.gradient(slope_positive) + unlabelled.gradient(slope_unlabelled)),
+            scale * (positive.gradient(slope_positive, len(chosen))
+                     + unlabelled.gradient(slope_unlabelled, len(chosen))),
             slope_positive.sum() + slope_unlabelled.sum())
         gradient[:-1] += PULL_TO_SCALE * (weights[:-1] - 1)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         weights -= 0.1 * (mean / (1 - 0.9 ** step)
                           / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8))
-    return np.append(scale * weights[:-1], weights[-1])
+    fitted = np.zeros(FEATURES + 1)
+    fitted[chosen], fitted[-1] = scale * weights[:-1], weights[-1]
+    return fitted
 
 
 def _fit_share(prior: float) -> Callable[[pa.Table], pa.Table]:

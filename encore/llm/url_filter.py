@@ -27,10 +27,10 @@ HOST_RULES = [
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 ]
-STRICT_TERMS = ["casino", "escorts", "hardcore", "malware", "phishing", "porn", "spam", "warez",
-                "xxx"]
-SOFT_TERMS = ["adult", "bet", "bets", "bonus", "cheap", "crack", "dating", "free", "jackpot", "keygen",
-              "loan", "nude", "pills", "poker", "sex", "sexy", "slots", "torrent", "win", "x"]
+STRICT_TERMS = ["adult", "casino", "escorts", "hardcore", "malware", "phishing", "porn", "spam",
+                "warez", "xxx"]
+SOFT_TERMS = ["bet", "bets", "bonus", "cheap", "crack", "dating", "free", "jackpot", "keygen",
+              "loan", "nude", "pills", "poker", "sex", "sexy", "slots", "torrent", "win"]
 SOFT_HITS = 2
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
