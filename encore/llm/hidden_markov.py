@@ -171,8 +171,9 @@ def _first_model(sample: list[np.ndarray], states: int) -> Model:
 
 def train(classes: DataFrame, states: int = STATES, passes: int = PASSES) -> Model:
     """Fit the model to all class sequences: one column of binary, 16-bit numbers."""
-    column = classes.columns[0]
-    sample = classes.orderBy(F.xxhash64(column), column).limit(SAMPLE_TEXTS).collect()
+    one_in = max(1, classes.count() // SAMPLE_TEXTS)
+    picked = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(one_in)) == 0
+    sample = classes.where(picked).limit(2 * SAMPLE_TEXTS).collect()
     model = _first_model([np.frombuffer(row[0], np.uint16) for row in sample], states)
     for _ in range(passes):
         cells = (classes.mapInArrow(_count_partition(model), "cell long, value double")
@@ -250,6 +251,19 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % FOLDS == 1
 
 
+def frequent_words(counts: DataFrame, most: int = HEAD_WORDS) -> DataFrame:
+    """The words of ``counts`` above the lowest frequency that leaves no more than ``most``."""
+    level = F.floor(F.log2("count") * 8)  # a few hundred levels whatever the corpus
+    cut, left = None, most
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(),
+                      key=lambda row: -row.level):
+        left -= row.words
+        if left < 0:
+            break
+        cut = row.level
+    return counts.where(level >= cut) if cut is not None else counts.limit(0)
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``, scored by a model of the texts that are not held out.
 
@@ -273,8 +287,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             "class").agg(F.sum("weight")).collect():
         weight[row[0]] += row[1]
     weight[END] = max(0.5, weight[END] - 0.5)  # the end has no unseen words beside it
-    frequent = counts.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).collect()
-    head = {bytes(word): float(np.log10(count + 0.5)) for word, count in frequent}
+    head = {bytes(word): float(np.log10(count + 0.5)) for word, count in
+            frequent_words(counts).collect()}
     shared = spark.sparkContext.broadcast((model, np.log10(weight), head))
     docs.select(F.monotonically_increasing_id().alias("row"),
                 F.col(id_col).cast("long").alias("id"), held_out(id_col).alias("held_out"),

@@ -155,6 +155,12 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % FOLDS == 0
 
 
+def picked_ids(rows: DataFrame, most: int) -> DataFrame:
+    """Different ids of ``rows``, thinned by a hash to about ``most`` where there are more."""
+    one_in = max(1, -(-rows.count() // most))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("doc_id").distinct()
+
+
 def train(docs: DataFrame, labels: DataFrame, max_positive: int = MAX_POSITIVE,
           max_unlabelled: int = MAX_UNLABELLED, classifiers: int = CLASSIFIERS) -> np.ndarray:
     """Weights of :func:`score_toxicity`, learnt from rows that are not :func:`held_out`.
@@ -165,15 +171,13 @@ def train(docs: DataFrame, labels: DataFrame, max_positive: int = MAX_POSITIVE,
     labels = labels.where(~held_out() & F.col("toxic").isNotNull())
     toxic = labels.where("toxic = 1").select("doc_id").distinct()
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    order = F.xxhash64("doc_id")
-    positive = toxic.orderBy(order, "doc_id").limit(max_positive).select(
+    positive = picked_ids(toxic, max_positive).select(
         "doc_id", F.lit(True).alias("toxic"),
         F.explode(F.sequence(F.lit(0), F.lit(classifiers - 1))).alias("share"))
-    unlabelled = docs.where(~held_out()).select("doc_id").distinct().orderBy(
-        order, "doc_id").limit(max_unlabelled).select(
+    unlabelled = picked_ids(docs.where(~held_out()), max_unlabelled).select(
         "doc_id", F.lit(False).alias("toxic"),
         F.pmod(F.hash("doc_id"), F.lit(classifiers)).alias("share"))
-    # At most classifiers * max_positive + max_unlabelled ids, so they may be broadcast.
+    # About classifiers * max_positive + max_unlabelled ids at most, so they may be broadcast.
     chosen = F.broadcast(positive.unionByName(unlabelled))
     models = (docs.select("doc_id", "text").join(chosen, "doc_id").select("share", "toxic", "text")
               .groupBy("share").applyInArrow(_fit_share(min(max(prior, 1e-3), 0.99)),
