@@ -175,17 +175,21 @@ def _weekly_cutoffs(first_day: int, last_day: int, horizon_days: int) -> list[in
 def fit_upgrade_model(events: DataFrame, horizon_days: int = HORIZON_DAYS):
     """Train on weekly snapshots; the last labelled snapshot is held out for the AUC.
 
+    Training snapshots end at least ``horizon_days`` earlier, so no upgrade counts both as a
+    training label and as a test label.
+
     Returns ``(model, auc)``; ``auc`` is None when the held-out snapshot has a
     single class.
     """
     daily = daily_activity(events).checkpoint(eager=True)
     bounds = daily.agg(F.min("day"), F.max("day")).first()
     cutoffs = _weekly_cutoffs(int(bounds[0]), int(bounds[1]), horizon_days)
-    if len(cutoffs) < 2:
+    last_train = cutoffs[-1] - horizon_days if cutoffs else 0
+    if not cutoffs or cutoffs[0] > last_train:
         raise ValueError("the log spans too little time for a held-out snapshot")
     data = snapshots(daily, cutoffs).fillna(0.0)
     data = data.checkpoint(eager=True)
-    train = data.where(F.col("cutoff") < F.lit(cutoffs[-1]))
+    train = data.where(F.col("cutoff") <= F.lit(last_train))
     test = data.where(F.col("cutoff") == F.lit(cutoffs[-1]))
     positives = train.agg(F.avg("label")).first()[0] or 0.0
     weight = F.when(F.col("label") == 1.0, F.lit((1 - positives) / max(positives, 1e-6))) \

@@ -25,8 +25,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from encore.functions import timeparts
 from encore.functions.keys import with_dense_id
 from encore.operators import staging, star
+from encore.operators.constraints import guard_spec
 from encore.plans import star as star_plans
-from encore.schema import RAW_LOG_EVENTS
+from encore.schema import RAW_LOG_EVENTS, SONGPLAYS
 from encore.session import new_run_dir, ship_with_udfs
 from encore.sources import tables
 
@@ -119,7 +120,8 @@ def stream_songplays(spark: SparkSession, data_dir: str, source: str | None = No
 
     New distinct rows of micro-batch ``b`` get ids after all rows of earlier
     batches: the offset is the row count of the committed folders of batches
-    before ``b``, read from Parquet footers.
+    before ``b``, read from Parquet footers.  A NULL in a required column fails the
+    stream, as it fails the batch build.
     """
     checkpoint, output = _dirs(spark, state_dir, "stream-songplays")
     rows = _stream_songplay_rows(spark, data_dir, source, max_files_per_trigger)
@@ -129,7 +131,7 @@ def stream_songplays(spark: SparkSession, data_dir: str, source: str | None = No
         if _has_output(spark, output):
             earlier = spark.read.parquet(output).where(F.col("batch") < batch_id).count()
         with_ids = with_dense_id(batch, star.SONGPLAY_PAYLOAD, "id", "bigint", start=earlier)
-        with_ids.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        guard_spec(with_ids, SONGPLAYS).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     _run(rows.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
     if not _has_output(spark, output):

@@ -10,6 +10,7 @@ import pytest
 
 from encore.plans import activity, analytics, star
 from encore.streaming import jobs as streams
+from fixtures import event_record, song_record, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +115,10 @@ def test_hourly_watermark_drops_records_that_arrive_too_late(spark, data_dirs):
     first = min(counts)
     assert counts[first] == 1
     assert sum(counts.values()) < len(on_time) + len(late)
+
+
+def test_songplays_stream_refuses_a_play_without_a_user(spark):
+    songs = [song_record("SO1", "Song", "AR1", "Artist", "", None, 200.0)]
+    plays = [event_record(1_709_300_000_000, "", "free", "NextSong", "Song", "Artist", 1)]
+    with pytest.raises(Exception, match="user_id"):
+        streams.stream_songplays(spark, write_tables(spark, plays, songs))
