@@ -28,6 +28,8 @@ from encore.sources.tables import read_table
 
 MAX_FILTER_BITS = 1 << 28
 SEGMENT_BITS = 1 << 18
+# A group of copies is spread over so many tasks when its rows meet their group.
+SALTS = 64
 
 
 @arrow_udf(BinaryType())
@@ -105,6 +107,14 @@ def repeated_digest_test(digests: DataFrame,
     return is_repeated
 
 
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")
+
+
+def _for_each_salt(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """One row per row of ``docs``: ``<id>, keep_id, group_size, kept, digest``.
@@ -124,7 +134,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     repeated = tested.where("repeated").select("id", "digest")
     groups = repeated.groupBy("digest").agg(F.max("id").alias("keep_id"),
                                             F.count("*").alias("group_size"))
-    repeated = repeated.join(groups, "digest").select("id", "keep_id", "group_size", "digest")
+    repeated = repeated.withColumn("salt", _salt()).join(
+        _for_each_salt(groups), ["digest", "salt"]).select("id", "keep_id", "group_size", "digest")
     return unique.unionByName(repeated).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
@@ -143,8 +154,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                          F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
     packed = packed.withColumn("repeated", is_repeated("digest"))
     repeated = packed.where("repeated")
-    keepers = repeated.groupBy("digest").agg(F.max("id").alias("keep_id"))
-    same = (repeated["digest"] == keepers["digest"]) & repeated["id"].eqNullSafe(keepers["keep_id"])
+    keepers = _for_each_salt(repeated.groupBy("digest").agg(F.max("id").alias("keep_id")))
+    repeated = repeated.withColumn("salt", _salt())
+    same = ((repeated["digest"] == keepers["digest"]) & (repeated["salt"] == keepers["salt"])
+            & repeated["id"].eqNullSafe(keepers["keep_id"]))
     kept = repeated.join(keepers, same, "left_semi").dropDuplicates(["digest"])
     return packed.where(~F.col("repeated")).select("row.*").unionByName(kept.select("row.*"))
 
