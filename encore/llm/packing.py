@@ -94,11 +94,13 @@ def _pack_group(capacity: int) -> Callable[[tuple, pa.Table], pa.Table]:
 @arrow_udf(StructType().add("size", "long").add("cluster", "binary"))
 def _size_and_cluster(texts: pa.Array) -> pa.Array:
     """Number of words of each text, and a digest that copies of a text share."""
-    words = [space_words(text) for text in text_bytes(texts)]
+    sizes, clusters = [], []
+    for text in text_bytes(texts):
+        words = space_words(text)
+        sizes.append(len(words))
+        clusters.append(hashlib.sha256(b" ".join(words)).digest()[:16])
     return pa.StructArray.from_arrays(
-        [pa.array([len(found) for found in words], pa.int64()),
-         pa.array([hashlib.sha256(b" ".join(found)).digest()[:16] for found in words],
-                  pa.binary())], ["size", "cluster"])
+        [pa.array(sizes, pa.int64()), pa.array(clusters, pa.binary())], ["size", "cluster"])
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, group_docs: int = GROUP_DOCS,
