@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import ship_with_udfs
+from encore.session import ensure_checkpoint_dir, ship_with_udfs
 
 ship_with_udfs(__name__)
 
@@ -83,7 +83,10 @@ def heavy_hitters(df: DataFrame, item: str, share: float, k: int) -> DataFrame:
     N / (k + 1), so it is within N / (2 (k + 1)) of the exact count.
     Returns ``item, estimate``.
     """
-    merged = misra_gries_partitions(df, item, k).groupBy(item).agg(F.sum("count").alias("c"))
+    # At most k + 1 rows a partition; stored, because the total and the items both read them.
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = misra_gries_partitions(df, item, k).groupBy(item).agg(
+        F.sum("count").alias("c")).checkpoint(eager=True)
     n = merged.where(F.col(item).isNull()).select(F.sum("c")).scalar()
     est = F.col("c") + n / F.lit(2.0 * (k + 1))
     return (merged.where(F.col(item).isNotNull())

@@ -29,89 +29,121 @@ def _per_song(songplays: DataFrame, *extra: str) -> DataFrame:
     return songplays.groupBy("song_id", *extra).agg(F.count(F.lit(1)).alias("n"))
 
 
-def count_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of (staged event, staged song) pairs with ``song = title``, all pages.
+def title_match_count(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Number of (staged event, staged song) pairs with ``song = title``.
 
     The pair count is the sum over titles of events-with-title times
     songs-with-title, so both sides are counted per title first and the join
     runs on one row per title instead of materialising the fan-out.
     """
-    events = (star_plans.staged_events(spark, data_dir).where(F.col("song").isNotNull())
-              .groupBy(F.col("song").alias("title")).agg(F.count(F.lit(1)).alias("e")))
-    songs = (star_plans.staged_songs(spark, data_dir).where(F.col("title").isNotNull())
-             .groupBy("title").agg(F.count(F.lit(1)).alias("s")))
-    return (events.join(songs, "title")
+    per_song = (events.where(F.col("song").isNotNull())
+                .groupBy(F.col("song").alias("title")).agg(F.count(F.lit(1)).alias("e")))
+    per_title = (songs.where(F.col("title").isNotNull())
+                 .groupBy("title").agg(F.count(F.lit(1)).alias("s")))
+    return (per_song.join(per_title, "title")
             .agg(F.coalesce(F.sum(F.col("e") * F.col("s")), F.lit(0)).cast("bigint").alias("n")))
 
 
-def top_staged_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_staged_artists(events: DataFrame) -> DataFrame:
     """Top 10 artists of staged events without placeholder songs and user 0."""
-    ev = star_plans.staged_events(spark, data_dir)
-    kept = ev.where((F.col("song") != F.lit("None")) & (F.col("userId") != F.lit(0)))
-    counts = kept.groupBy("artist").agg(F.count("artist").alias("n"))
-    return top_k(counts, 10, "n", ["artist"])
+    kept = events.where((F.col("song") != F.lit("None")) & (F.col("userId") != F.lit(0)))
+    return top_k(kept.groupBy("artist").agg(F.count("artist").alias("n")), 10, "n", ["artist"])
 
 
-def events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_per_user(events: DataFrame) -> DataFrame:
     """Staged events per user id; the events without a user form one group."""
-    return (star_plans.staged_events(spark, data_dir)
-            .groupBy(F.col("userId").alias("user_id")).agg(F.count(F.lit(1)).alias("n")))
+    return events.groupBy(F.col("userId").alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_songs(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """Top 10 titles by songplays joined to every songs row of their song_id."""
-    per_song = _per_song(star_plans.songplay_rows(spark, data_dir))
-    songs = build_songs(star_plans.staged_songs(spark, data_dir), checked=False).select(
-        "song_id", "title")
-    per_title = (per_song.join(songs, "song_id").groupBy("title")
-                 .agg(F.sum("n").cast("bigint").alias("n")))
+    per_title = (_per_song(songplays).join(songs.select("song_id", "title"), "song_id")
+                 .groupBy("title").agg(F.sum("n").cast("bigint").alias("n")))
     return top_k(per_title, 10, "n", ["title"])
 
 
-def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_artists(songplays: DataFrame) -> DataFrame:
     """Top 10 of the fact's artist column, which holds the client's artist name."""
-    counts = (star_plans.songplay_rows(spark, data_dir)
-              .groupBy(F.col("artist_id").alias("artist_name"))
+    counts = (songplays.groupBy(F.col("artist_id").alias("artist_name"))
               .agg(F.count(F.lit(1)).alias("n")))
     return top_k(counts, 10, "n", ["artist_name"])
 
 
-def top_songs_with_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_songs_with_artist(songplays: DataFrame, songs: DataFrame,
+                           artists: DataFrame) -> DataFrame:
     """Top 10 (title, catalog artist name) pairs through songs and artists."""
-    staged = star_plans.staged_songs(spark, data_dir)
-    per_song = _per_song(star_plans.songplay_rows(spark, data_dir))
-    songs = build_songs(staged, checked=False).select("song_id", "title", "artist_id")
-    artists = build_artists(staged, checked=False).select("artist_id", "name")
-    per_title_artist = (per_song.join(songs, "song_id").groupBy("title", "artist_id")
-                        .agg(F.sum("n").alias("n")))
-    counts = (per_title_artist.join(artists, "artist_id")
+    per_title_artist = (_per_song(songplays)
+                        .join(songs.select("song_id", "title", "artist_id"), "song_id")
+                        .groupBy("title", "artist_id").agg(F.sum("n").alias("n")))
+    counts = (per_title_artist.join(artists.select("artist_id", "name"), "artist_id")
               .groupBy(F.col("title").alias("song_title"), F.col("name").alias("artist_name"))
               .agg(F.sum("n").cast("bigint").alias("listen_count")))
     return top_k(counts, 10, "listen_count", ["song_title", "artist_name"])
 
 
-def _by_time_field(spark: SparkSession, data_dir: str, field: str, name: str,
-                   count_name: str) -> DataFrame:
+def count_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of (staged event, staged song) pairs with equal title, all pages."""
+    return title_match_count(star_plans.staged_events(spark, data_dir),
+                             star_plans.staged_songs(spark, data_dir))
+
+
+def top_staged_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 artists of staged events without placeholder songs and user 0."""
+    return rank_staged_artists(star_plans.staged_events(spark, data_dir))
+
+
+def events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events per user id; the events without a user form one group."""
+    return count_per_user(star_plans.staged_events(spark, data_dir))
+
+
+def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 song titles by songplays."""
+    return rank_songs(star_plans.songplay_rows(spark, data_dir),
+                      build_songs(star_plans.staged_songs(spark, data_dir), checked=False))
+
+
+def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 artist names by songplays."""
+    return rank_artists(star_plans.songplay_rows(spark, data_dir))
+
+
+def top_songs_with_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 pairs of song title and catalog artist name by songplays."""
+    staged = star_plans.staged_songs(spark, data_dir)
+    return rank_songs_with_artist(star_plans.songplay_rows(spark, data_dir),
+                                  build_songs(staged, checked=False),
+                                  build_artists(staged, checked=False))
+
+
+def _count_by_time_field(songplays: DataFrame, field: str, name: str,
+                         count_name: str) -> DataFrame:
     t = timeparts.epoch_ms_to_timestamp("start_time")
     value = timeparts.calendar_fields("start_time")[field] if field != "date" else F.to_date(t)
-    return (star_plans.songplay_rows(spark, data_dir)
-            .groupBy(value.alias(name)).agg(F.count(F.lit(1)).alias(count_name))
+    return (songplays.groupBy(value.alias(name)).agg(F.count(F.lit(1)).alias(count_name))
             .orderBy(name))
 
 
+def count_by_weekday(songplays: DataFrame) -> DataFrame:
+    """Songplays per day of week (0 = Sunday), in weekday order."""
+    return _count_by_time_field(songplays, "week_day", "week_day", "count_songplays")
+
+
 def plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays per day of week (0 = Sunday), in weekday order."""
-    return _by_time_field(spark, data_dir, "week_day", "week_day", "count_songplays")
+    return count_by_weekday(star_plans.songplay_rows(spark, data_dir))
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays per UTC hour of day, in hour order."""
-    return _by_time_field(spark, data_dir, "hour", "hour", "n")
+    return _count_by_time_field(star_plans.songplay_rows(spark, data_dir),
+                                "hour", "hour", "n")
 
 
 def plays_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays per UTC calendar day of the play."""
-    return _by_time_field(spark, data_dir, "date", "play_date", "n")
+    return _count_by_time_field(star_plans.songplay_rows(spark, data_dir),
+                                "date", "play_date", "n")
 
 
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from encore.functions import timeparts
 from encore.operators.staging import with_event_ids, with_song_ids
-from encore.schema import LOG_FIELDS, LOG_NUMERIC_FIELDS, STAGING_EVENTS, STAGING_SONGS
+from encore.schema import (LOG_FIELDS, LOG_NUMERIC_FIELDS, SONG_FIELDS, STAGING_EVENTS,
+                           STAGING_SONGS)
 from encore.session import ensure_checkpoint_dir, new_run_dir
 from encore.sources import jsonload, tables
 from encore.sources.catalog import Warehouse
 from encore.plans import star as star_plans
 
 
+# Failing inputs that the routine loads leave out before they stop: raw deliveries hold a few
+# truncated lines and files, while a delivery in a wrong format fails as a whole.
+ROUTINE_MAX_ERRORS = 100_000
+
+
 def parsed_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Log lines parsed once and materialised in the shared checkpoint folder.
 
@@ -47,9 +53,11 @@ def append_log_lines(wh: Warehouse, lines: DataFrame, max_errors: int = 0,
 
 def append_song_files(wh: Warehouse, files: DataFrame, max_errors: int = 0) -> None:
     """Repair, check, type and append catalog files to ``staging_songs`` of ``wh``."""
-    jsonload.check_error_allowance(jsonload.bad_song_files(files), max_errors,
-                                   STAGING_SONGS.name, "files")
-    typed = jsonload.staged_song_files(files)
+    ensure_checkpoint_dir(files.sparkSession)
+    parsed = jsonload.parse_song_files(files).checkpoint(eager=True)
+    bad = parsed.where(F.col(jsonload.REASON).isNotNull()).select("path").distinct()
+    jsonload.check_error_allowance(bad, max_errors, STAGING_SONGS.name, "files")
+    typed = parsed.where(F.col(jsonload.REASON).isNull()).select(*SONG_FIELDS)
     wh.append(STAGING_SONGS, with_song_ids(typed, start=wh.max_id(STAGING_SONGS) + 1))
     wh.analyze(STAGING_SONGS.name)
 
@@ -74,6 +82,16 @@ def load_staging_songs(spark: SparkSession, data_dir: str, max_errors: int = 0)
     return wh.table(STAGING_SONGS.name)
 
 
+def load_readable_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`load_staging_events` with the allowance of routine loads."""
+    return load_staging_events(spark, data_dir, ROUTINE_MAX_ERRORS)
+
+
+def load_readable_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`load_staging_songs` with the allowance of routine loads."""
+    return load_staging_songs(spark, data_dir, ROUTINE_MAX_ERRORS)
+
+
 def quarantine_bad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the lines that load and set aside every failing line with its reason.
 

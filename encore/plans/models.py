@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.keys import with_dense_id
 from encore.operators.staging import PLAY_PAGE
+from encore.operators.topk import top_k
 from encore.plans import star as star_plans
 from encore.session import ensure_checkpoint_dir
 
@@ -69,14 +70,27 @@ def recommend_unplayed(counts: DataFrame, k: int = 10, rank: int = 16, max_iter:
         F.col("score").cast("double").alias("score"))
 
 
+def recommend_popular(users: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` songs with the most listeners, for ``users`` who played no catalog song."""
+    popular = counts.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners"))
+    top = [row.song_id for row in top_k(popular, k, "listeners", ["song_id"]).collect()]
+    songs = F.array(*map(F.lit, top)).cast("array<string>")
+    return (users.join(counts, "user_id", "left_anti").select("user_id", F.posexplode(songs))
+            .select("user_id", (F.col("pos") + 1).alias("rank"), F.col("col").alias("song_id"),
+                    F.lit(None).cast("double").alias("score")))
+
+
 def recommend_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten unplayed catalog songs per user, from implicit-feedback ALS on all plays.
 
     Returns ``user_id, rank, song_id, title, score``; the title is taken from
-    the songs dimension (one row per distinct title of the song id).
+    the songs dimension (one row per distinct title of the song id).  Users whose plays match no
+    catalog song get the most popular songs, with a null score.
     """
     counts = play_counts(star_plans.songplay_rows(spark, data_dir))
-    recs = recommend_unplayed(counts, k)
+    users = star_plans.plays(spark, data_dir).select(F.col("userId").alias("user_id")).where(
+        "user_id IS NOT NULL").distinct()
+    recs = recommend_unplayed(counts, k).unionByName(recommend_popular(users, counts, k))
     titles = star_plans.build_songs(spark, data_dir).groupBy("song_id").agg(
         F.min("title").alias("title"))
     return recs.join(titles, "song_id").select("user_id", "rank", "song_id", "title", "score")

@@ -14,7 +14,6 @@ from encore.operators import staging, star
 from encore.plans import loads
 from encore.plans import star as star_plans
 from encore.schema import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
-from encore.session import new_run_dir
 from encore.sources import tables
 from encore.sources.catalog import Warehouse
 
@@ -64,43 +63,53 @@ def populate_star_tables(wh: Warehouse, staged_events: DataFrame, staged_songs:
         SONGPLAYS, star.build_songplays(plays, staged_songs, start=wh.max_id(SONGPLAYS) + 1)))
 
 
-def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def populate_star(spark: SparkSession, data_dir: str, database: str = "encore_star") -> DataFrame:
     """Build and append the five star tables from the parsed log and catalog records.
 
-    Returns ``table_name, row_count`` of each stored table.
+    The tables of ``database`` are emptied first and stay there for later queries.  Returns
+    ``table_name, row_count`` of each stored table.
     """
-    wh = Warehouse(spark, new_run_dir(spark, "star"))
+    wh = Warehouse.lasting(spark, database)
     reset_star_tables(wh)
     populate_star_tables(wh, star_plans.staged_events(spark, data_dir),
                          star_plans.staged_songs(spark, data_dir))
     return wh.row_counts(list(STAR_TABLES))
 
 
-def write_star_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_star_layout(spark: SparkSession, data_dir: str,
+                      database: str = "encore_layout") -> DataFrame:
     """Store the star tables with their declared layout and return their row counts.
 
     songs: bucketed and sorted by artist_id; songplays: bucketed by song_id and
     sorted by start_time; time: sorted by start_time; users, artists and time
     carry fresh statistics so joins broadcast them while they are small.
     """
-    return populate_star(spark, data_dir)
+    return populate_star(spark, data_dir, database)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, max_errors: int = 0) -> DataFrame:
-    """Reset all seven tables, load both staging tables from raw files, populate the star.
+def full_refresh(spark: SparkSession, data_dir: str, max_errors: int = 0,
+                 database: str = "encore") -> DataFrame:
+    """Reset all seven tables of ``database`` and fill them from the raw files.
 
-    Returns ``table_name, row_count`` of all seven tables after the run.
+    Log lines, then the catalog files of both deliveries, go to staging; the star tables are
+    built from there.  A repeated run leaves only the rows of its own files.  Returns
+    ``table_name, row_count`` of all seven tables after the run.
     """
-    wh = Warehouse(spark, new_run_dir(spark, "refresh"))
+    wh = Warehouse.lasting(spark, database)
     _step("all tables", lambda: reset_tables(wh))
-    load_staging(wh, tables.log_lines(spark, data_dir), tables.song_files(spark, data_dir),
-                 max_errors)
+    load_staging(wh, tables.log_lines(spark, data_dir),
+                 tables.delivered_catalog_files(spark, data_dir), max_errors)
     events = wh.table("staging_events").drop("id")
     songs = wh.table("staging_songs").drop("id")
     populate_star_tables(wh, events, songs)
     return wh.row_counts(list(ALL_TABLES))
 
 
+def refresh_readable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`full_refresh` with the allowance of routine loads."""
+    return full_refresh(spark, data_dir, loads.ROUTINE_MAX_ERRORS)
+
+
 # Row counts of the five star tables after one populate run (DuckDB).
 POPULATE_STAR_SQL = star_plans.STAR_CTES + """
 SELECT 'users' AS table_name, COUNT(*) AS row_count FROM users_dim

@@ -9,6 +9,7 @@ it is unset, which is the case in local tests.
 
 from __future__ import annotations
 
+import re
 import sys
 import uuid
 
@@ -47,7 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state of this session.
 
     ``spark.checkpoint.dir`` when the cluster sets it, else a ``_encore`` folder
-    under ``spark.sql.warehouse.dir``.  The SparkContext checkpoint folder is set
+    under ``spark.sql.warehouse.dir`` in local mode; on a cluster that may be a folder of one
+    machine, so the setting is required there.  The SparkContext checkpoint folder is set
     to it if it has none yet.
     """
     sc = spark.sparkContext
@@ -58,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             configured = current
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_encore"
     if not sc.getCheckpointDir():

@@ -1,9 +1,9 @@
 """A warehouse of staging and star tables in the Spark session catalog.
 
-Tables are external Parquet tables under a root folder on shared storage.
-``reset`` re-points each table at a fresh, empty folder of a new generation;
-dropping an external table never deletes data, so a reset removes nothing
-and earlier generations stay readable until their owner removes them.
+Tables are external Parquet tables under a root folder on shared storage, each in a
+folder of its own.  Dropping a table deletes that folder when this application created it.
+The folder of a table that an earlier application left in a lasting catalog is forgotten,
+not deleted; a warning names it, so that its owner can remove it.
 
 Layout declarations become Spark layouts:
 
@@ -20,6 +20,7 @@ Layout declarations become Spark layouts:
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,12 @@ from pyspark.sql import functions as F
 
 from encore.operators.constraints import guard_spec
 from encore.schema import TableSpec
+from encore.session import shared_dir
+
+log = logging.getLogger(__name__)
+
+# Folders of the tables that this application created, by database and table name.
+_created_folders: dict[tuple[str, str], str] = {}
 
 
 class Warehouse:
@@ -41,27 +48,43 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{self.root}/_database'")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, database: str) -> Warehouse:
+        """The warehouse of a named database, the same one on every call."""
+        return cls(spark, f"{shared_dir(spark)}/{database}", database)
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(self.name(table))
 
     def drop(self, spec: TableSpec) -> None:
-        """``DROP TABLE IF EXISTS``: forget the table; its files stay in place."""
+        """``DROP TABLE IF EXISTS``, with the table's data if this application created it."""
+        folder = _created_folders.pop((self.database, spec.name), None)
+        if folder is None and self.exists(spec.name):
+            log.warning("the data of %s, stored by an earlier application, stays in %s",
+                        self.name(spec.name), self._described(spec.name, "Location"))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
+        if folder is not None:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            path.getFileSystem(conf).delete(path, True)
 
     def create(self, spec: TableSpec) -> None:
         """``CREATE TABLE IF NOT EXISTS`` with the spec's columns and layout."""
-        location = f"{self.root}/gen-{uuid.uuid4().hex[:10]}/{spec.name}"
+        if self.exists(spec.name):
+            return
+        location = f"{self.root}/{spec.name}-{uuid.uuid4().hex}"
         layout = ""
         if spec.bucket_by:
             layout = f" CLUSTERED BY (`{spec.bucket_by}`)"
             if spec.sort_by:
                 layout += f" SORTED BY (`{spec.sort_by}`)"
             layout += f" INTO {self.buckets} BUCKETS"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl()}) "
+        self.spark.sql(f"CREATE TABLE {self.name(spec.name)} ({spec.ddl()}) "
                        f"USING parquet{layout} LOCATION '{location}'")
+        _created_folders[self.database, spec.name] = location
 
     def reset(self, specs: list[TableSpec]) -> None:
         """Drop every table (the fact first), then create them empty (the fact last)."""
@@ -107,20 +130,24 @@ class Warehouse:
 
     def size_in_bytes(self, table: str) -> int | None:
         """Stored size statistic of a table, if known."""
-        stats = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}") \
-            .where(F.col("col_name") == "Statistics").select("data_type").first()
-        if not stats:
-            return None
-        return int(stats[0].split(" bytes")[0].replace(",", ""))
+        stats = self._described(table, "Statistics")
+        return int(stats.split(" bytes")[0].replace(",", "")) if stats else None
+
+    def _described(self, table: str, item: str) -> str | None:
+        """One item of the catalog's description of a table."""
+        row = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}") \
+            .where(F.col("col_name") == item).select("data_type").first()
+        return row[0] if row else None
 
     def row_counts(self, specs: list[TableSpec]) -> DataFrame:
-        """``table_name, row_count`` for each table, as one lazy union of counts."""
+        """``table_name, row_count`` for each table, as they are now."""
         frames = [self.table(s.name).agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(s.name).alias("table_name"), "row_count") for s in specs]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out
+        shared_dir(self.spark)
+        return out.checkpoint(eager=True)
 
 
 def join_replicated(fact: DataFrame, dim: DataFrame, on: str | list[str], dim_bytes: int | None,

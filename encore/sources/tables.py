@@ -14,6 +14,7 @@ LOG_LINES = "log_lines"
 LOG_FILES = "log_files"
 SONG_RECORDS = "song_records"
 SONG_FILES = "song_files"
+CATALOG_FILES = "catalog_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,3 +48,8 @@ def song_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw catalog files: ``path`` and ``body`` bytes."""
     return read_table(spark, data_dir, SONG_FILES)
+
+
+def delivered_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw catalog files of both deliveries, ``song_files`` and ``catalog_files``."""
+    return song_files(spark, data_dir).unionByName(read_table(spark, data_dir, CATALOG_FILES))

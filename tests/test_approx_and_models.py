@@ -131,6 +131,8 @@ def test_recommendations_skip_played_songs(spark, data_dirs):
     assert rows and not {(r.user_id, r.song_id) for r in rows} & played
     per_user = Counter(r.user_id for r in rows)
     assert max(per_user.values()) <= 10
+    players = star.plays(spark, d).where("userId IS NOT NULL").select("userId").distinct()
+    assert set(per_user) == {r.userId for r in players.collect()}
     ranks = defaultdict(list)
     for r in rows:
         ranks[r.user_id].append(r.rank)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import activity, analytics, audits, incremental, loads, pipeline, star
+from encore.plans import (activity, analytics, audits, capacity, incremental, loads, pipeline,
+                          star)
 from encore.streaming import jobs as streams
 from oracle import assert_same
 
@@ -68,6 +69,8 @@ PAIRS = {
     "table_column_stats": (loads.table_column_stats, loads.TABLE_COLUMN_STATS_SQL),
     "partition_log_events_by_date": (loads.partition_log_events_by_date,
                                      loads.PARTITION_LOG_EVENTS_BY_DATE_SQL),
+    "peak_concurrent_plays": (capacity.peak_concurrent_plays,
+                              capacity.PEAK_CONCURRENT_PLAYS_SQL),
     "populate_star": (pipeline.populate_star, pipeline.POPULATE_STAR_SQL),
     "write_star_layout": (pipeline.write_star_layout, pipeline.WRITE_STAR_LAYOUT_SQL),
     "incremental_daily_plays": (incremental.incremental_daily_plays,

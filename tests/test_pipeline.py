@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 import pytest
 
 from encore.operators import staging, star
-from encore.plans import pipeline, star as star_plans
-from encore.schema import STAR_TABLES, USERS
+from encore.plans import analytics, inspection, loads, pipeline, star as star_plans
+from encore.schema import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, USERS
 from encore.session import new_run_dir
 from encore.sources import jsonload, tables
 from encore.sources.catalog import Warehouse, join_replicated
+from oracle import normalized
 
 
 def _counts(df):
@@ -37,15 +41,82 @@ def test_full_refresh_repeats_and_fails_naming_the_table(spark, data_dirs):
     second = _counts(pipeline.full_refresh(spark, d))
     assert first == second and len(first) == 7
     events = jsonload.staged_log_lines(tables.log_lines(spark, d)).drop("log_file", "line_no")
-    songs = jsonload.staged_song_files(tables.song_files(spark, d))
+    songs = jsonload.staged_song_files(tables.delivered_catalog_files(spark, d))
     assert first["staging_events"] == events.count() == 307
     assert first["staging_songs"] == songs.count()
-    assert first["songplays"] == star.songplay_rows(staging.plays(events), songs).count()
+    assert first["songplays"] == star.songplay_rows(staging.plays(events), songs).count() > 0
     with pytest.raises(pipeline.PipelineError) as err:
         pipeline.full_refresh(spark, data_dirs["sf0.01"])
     assert err.value.table == "staging_events"
 
 
+def test_refresh_over_other_files_leaves_only_their_rows(spark, data_dirs):
+    def stored():
+        wh = Warehouse.lasting(spark, "refreshed")
+        return {t: wh.table(t).drop("id") for t in ("staging_events", "songs", "songplays")}
+
+    pipeline.full_refresh(spark, data_dirs["sf0.01"], 1000, "refreshed")
+    old_files = [f for df in stored().values() for f in df.inputFiles()]
+    assert old_files and all(os.path.exists(urlparse(f).path) for f in old_files)
+    d = data_dirs["sf0.001"]
+    pipeline.full_refresh(spark, d, database="refreshed")
+    assert not any(os.path.exists(urlparse(f).path) for f in old_files)
+    events = jsonload.staged_log_lines(tables.log_lines(spark, d)).drop("log_file", "line_no")
+    songs = jsonload.staged_song_files(tables.delivered_catalog_files(spark, d))
+    expected = {"staging_events": events, "songs": star.build_songs(songs),
+                "songplays": star.songplay_rows(staging.plays(events), songs)}
+    for name, rows in stored().items():
+        assert normalized(rows.collect()) == normalized(expected[name].collect())
+
+
+def test_stored_star_tables_equal_the_built_ones(spark, data_dirs):
+    d = data_dirs["sf0.001"]
+    pipeline.write_star_layout(spark, d, "stored")
+    wh = Warehouse.lasting(spark, "stored")
+    for spec in STAR_TABLES:
+        built = getattr(star_plans, f"build_{spec.name}")(spark, d)
+        assert normalized(wh.table(spec.name).drop("id").collect()) == \
+            normalized(built.drop("id").collect())
+
+
+def test_report_answers_from_stored_tables(spark, data_dirs):
+    d = data_dirs["sf0.001"]
+    wh = Warehouse.lasting(spark, "reported")
+    pipeline.reset_tables(wh)
+    wh.append(STAGING_EVENTS, star_plans.stage_log_events(spark, d))
+    wh.append(STAGING_SONGS, star_plans.stage_song_records(spark, d))
+    pipeline.populate_star_tables(wh, star_plans.staged_events(spark, d),
+                                  star_plans.staged_songs(spark, d))
+    report = [tuple(r) for r in inspection.warehouse_report(wh).collect()]
+    jobs = [star_plans.count_staging_events, star_plans.count_staging_songs,
+            star_plans.count_songplays, star_plans.count_users, star_plans.count_songs,
+            star_plans.count_artists, star_plans.count_time, analytics.count_title_matches,
+            analytics.top_staged_artists, analytics.events_per_user, analytics.top_songs,
+            analytics.top_artists, analytics.top_songs_with_artist, analytics.plays_by_weekday]
+    expected = []
+    for job in jobs:
+        for *keys, n in job(spark, d).collect():
+            item, detail = [*keys, None, None][:2]
+            expected.append((job.__name__, None if item is None else str(item), detail, n))
+    assert normalized(report) == normalized(expected)
+
+
+def test_catalog_load_leaves_out_allowed_failures_and_repairs_text(spark, tmp_path):
+    # Catalog files made up for the test: two objects, a broken byte, a cut file, a wrong number.
+    song = '{"num_songs": "1", "artist_id": "A", "artist_name": "%s", "song_id": "%s", "title": "T"}'
+    bodies = [(song % ("Ann", "S1") + song % ("Bo", "S2")).encode(),
+              (song % ("Zo#", "S3")).encode().replace(b"#", b"\xe9"),
+              b'{"song_id": "S4"', b'{"song_id": "S5", "year": "soon"}']
+    spark.createDataFrame([(f"f{i}", bytearray(b)) for i, b in enumerate(bodies)],
+                          "path string, body binary").write.parquet(f"{tmp_path}/song_files.parquet")
+    with pytest.raises(jsonload.LoadError, match="2 failed files"):
+        loads.load_staging_songs(spark, str(tmp_path), max_errors=1)
+    rows = loads.load_staging_songs(spark, str(tmp_path), max_errors=2).collect()
+    assert {(r.song_id, r.artist_name, r.num_songs, r.year) for r in rows} == {
+        ("S1", "Ann", 1, None), ("S2", "Bo", 1, None), ("S3", "Zo^", 1, None)}
+    assert sorted(r.id for r in rows) == [0, 1, 2]
+
+
 def test_layout_is_declared_in_the_catalog(spark, data_dirs):
     wh = Warehouse(spark, new_run_dir(spark, "layout"))
     pipeline.reset_star_tables(wh)
@@ -87,7 +158,6 @@ def test_replicated_join_broadcasts_only_under_the_threshold(spark, data_dirs):
 
 
 def test_loading_staging_twice_doubles_rows_with_unique_ids(spark, data_dirs):
-    from encore.schema import STAGING_EVENTS, STAGING_SONGS
     d = data_dirs["sf0.001"]
     wh = Warehouse(spark, new_run_dir(spark, "stage-twice"))
     wh.reset([STAGING_EVENTS, STAGING_SONGS])
