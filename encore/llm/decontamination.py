@@ -17,10 +17,11 @@ has a bound whatever the size of the test set.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,13 @@ INDEX_SCHEMA = ("shard string, doc_ids array<long>, doc_starts binary, words arr
 MATCH_SCHEMA = ("shard string, ordinal int, item_id string, exact boolean, first int, last int")
 
 
-def _shard(name: str, ids: list, texts: list[list[bytes]]) -> pa.RecordBatch:
-    """One index row: the postings of the given documents' words."""
+def _shard(name: str, ids: list, texts: list[np.ndarray], words: list[bytes]) -> pa.RecordBatch:
+    """One index row: the postings of the given documents, whose texts are numbers of words."""
     starts = np.cumsum([0, *map(len, texts)])
-    codes, words = pd.factorize(np.array([word for text in texts for word in text], object))
-    order = np.sort((codes.astype(np.int64) << 32) | np.arange(len(codes)))
-    columns = [[name], [ids], [starts.tobytes()], [list(words)],
+    order = np.concatenate(texts).astype(np.int64) << 32
+    order |= np.arange(len(order))
+    order.sort()
+    columns = [[name], [ids], [starts.tobytes()], [words],
                [np.searchsorted(order >> 32, np.arange(len(words) + 1)).tobytes()],
                [(order & 0xFFFFFFFF).astype(np.int32).tobytes()]]
     kinds = [pa.string(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()),
@@ -60,18 +62,22 @@ def _shard(name: str, ids: list, texts: list[list[bytes]]) -> pa.RecordBatch:
 
 
 def _index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, texts, size, number = [], [], 0, 0
+    ids, texts, size, number, words = [], [], 0, 0, defaultdict(count().__next__)
     for batch in batches:
         for part, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
                                       text_bytes(batch.column(2))):
             ids.append(doc_id)
-            texts.append(alnum_words(text))
+            # Only the different words stay in memory; each text is kept as their numbers.
+            found = alnum_words(text)
+            texts.append(np.fromiter(map(words.__getitem__, found), np.int32, len(found)))
+            del found
             size += len(texts[-1])
             if size >= SHARD_WORDS or len(ids) >= SHARD_WORDS:
-                yield _shard(f"{part}-{number}", ids, texts)
+                yield _shard(f"{part}-{number}", ids, texts, list(words))
                 ids, texts, size, number = [], [], 0, number + 1
+                words = defaultdict(count().__next__)
     if ids:
-        yield _shard(f"{part}-{number}", ids, texts)
+        yield _shard(f"{part}-{number}", ids, texts, list(words))
 
 
 def build_index(docs: DataFrame, path: str, id_col: str = "doc_id",
