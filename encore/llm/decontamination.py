@@ -42,6 +42,7 @@ HIT_SHARE = 20
 
 INDEX_SCHEMA = ("shard string, doc_ids array<long>, doc_starts binary, words array<binary>, "
                 "word_starts binary, positions binary")
+POSTING_COLUMNS = ("shard", "doc_starts", "words", "word_starts", "positions")
 MATCH_SCHEMA = ("shard string, ordinal int, item_id string, exact boolean, first int, last int")
 
 
@@ -91,8 +92,8 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id",
 class Shard:
     """The postings of one index row."""
 
-    def __init__(self, doc_starts: bytes, words: list[bytes], word_starts: bytes,
-                 positions: bytes):
+    def __init__(self, doc_starts: pa.Buffer, words: list[bytes], word_starts: pa.Buffer,
+                 positions: pa.Buffer):
         self.doc_starts = np.frombuffer(doc_starts, np.int64)
         self.numbers = {word: number for number, word in enumerate(words)}
         self.word_starts = np.frombuffer(word_starts, np.int64)
@@ -172,21 +173,24 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
-                    shard, rows = Shard(row["doc_starts"], row["words"], row["word_starts"],
-                                        row["positions"]), []
+                # Postings are read in place; only one shard's words are copied at a time.
+                for name, doc_starts, vocabulary, word_starts, positions in zip(
+                        *map(batch.column, POSTING_COLUMNS)):
+                    shard = Shard(doc_starts.as_buffer(), vocabulary.as_py(),
+                                  word_starts.as_buffer(), positions.as_buffer())
+                    name, rows = name.as_py(), []
                     for item, words in shared.value:
                         starts, length, near = _search(shard, words, window, near_terms, near_span)
                         docs = shard.document(starts)
                         first = np.append(True, (starts[1:] > starts[:-1] + length)
                                           | (docs[1:] != docs[:-1]))[:len(starts)]
                         last = np.append(first[1:], True)[:len(starts)]
-                        rows += [(row["shard"], doc, item, True, begin, end) for doc, begin, end in
+                        rows += [(name, doc, item, True, begin, end) for doc, begin, end in
                                  zip(docs[first].tolist(), starts[first].tolist(),
                                      (starts[last] + length - 1).tolist())]
                         near_docs, at = np.unique(shard.document(near), return_index=True)
                         keep = ~np.isin(near_docs, docs)
-                        rows += [(row["shard"], doc, item, False, place, place) for doc, place in
+                        rows += [(name, doc, item, False, place, place) for doc, place in
                                  zip(near_docs[keep].tolist(), near[at[keep]].tolist())]
                     if rows:
                         yield pa.RecordBatch.from_arrays(
@@ -196,15 +200,16 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
                             ["shard", "ordinal", "item_id", "exact", "first", "last"])
         return run
 
+    postings = index.select(*POSTING_COLUMNS)
     matches, block = [], []
     rows = items.select(F.col(item_id).cast("string"), F.col(text_col)).toLocalIterator()
     for row in rows:
         if words := alnum_words((row[1] or "").encode()):
             block.append((row[0], words))
         if len(block) == block_items:
-            matches.append(index.mapInArrow(search(block), MATCH_SCHEMA))
+            matches.append(postings.mapInArrow(search(block), MATCH_SCHEMA))
             block = []
-    matches.append(index.mapInArrow(search(block), MATCH_SCHEMA))
+    matches.append(postings.mapInArrow(search(block), MATCH_SCHEMA))
     found = matches[0]
     for more in matches[1:]:
         found = found.unionByName(more)

@@ -6,6 +6,8 @@ on exactly space, tab, newline, vertical tab, form feed and carriage return.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum(
                    for b in range(256))
 
 
-def text_bytes(texts: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text; a null text is empty."""
-    return [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
+def text_bytes(texts: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text, one copied at a time; a null text is empty."""
+    for text in texts.cast(pa.binary()):
+        yield text.as_py() or b""
 
 
 def alnum_words(text: bytes) -> list[bytes]:
