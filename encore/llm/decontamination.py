@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from encore.llm.words import alnum_words, text_bytes, without_ids
+from encore.llm.words import alnum_words, bound_batches, text_bytes, without_ids
 from encore.session import new_run_dir, ship_with_udfs
 from encore.sources.tables import read_table
 
@@ -233,6 +233,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     A row is contaminated when it has hit words and they are at least one in ``hit_share``.
     Null texts have no words; rows with equal or null ids are judged one by one.
     """
+    bound_batches(docs.sparkSession)
     index = build_index(docs, new_run_dir(docs.sparkSession, "postings"), id_col, text_col)
     matches = find_passages(index, items, window)
     # Runs are sorted by start and counted beyond the furthest word already counted.

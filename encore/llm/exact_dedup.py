@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType
 
-from encore.llm.words import text_bytes
+from encore.llm.words import bound_batches, text_bytes
 from encore.session import ensure_checkpoint_dir, ship_with_udfs
 from encore.sources.tables import read_table
 
@@ -125,6 +125,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     group has an id.  Other columns are ignored; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     digests = docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
     digests = digests.checkpoint()
     is_repeated = repeated_digest_test(digests.select("digest"), max_filter_bits)
@@ -148,6 +149,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
     Of rows that repeat both id and text one stays.  Rows with a unique text are not shuffled.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     digests = docs.select(text_digest(text_col).alias("digest")).checkpoint()
     is_repeated = repeated_digest_test(digests)
     packed = docs.select(F.struct(*docs.columns).alias("row"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StructType
 
-from encore.llm.words import space_words, text_bytes
+from encore.llm.words import bound_batches, space_words, text_bytes
 from encore.session import ensure_checkpoint_dir, ship_with_udfs
 from encore.sources.tables import read_table
 
@@ -115,6 +115,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, group_docs:
     with equal or null ids are packed one by one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     sized = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(source_col).cast("string").alias("source"),
                         _size_and_cluster(text_col).alias("text"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from encore.llm.words import space_words, text_bytes, without_ids
+from encore.llm.words import bound_batches, space_words, text_bytes, without_ids
 from encore.operators.components import bipartite_components
 from encore.session import ensure_checkpoint_dir, ship_with_udfs
 from encore.sources.tables import read_table
@@ -153,6 +153,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     smallest id, or null where the group has none.  Rows with equal ids are all returned.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = fingerprints(docs, shingle_words, id_col, text_col).toDF("id", "fingerprint")
     rows = rows.checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()

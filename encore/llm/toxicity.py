@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from encore.llm.words import alnum_words, text_bytes
+from encore.llm.words import alnum_words, bound_batches, text_bytes
 from encore.session import ship_with_udfs
 from encore.sources.tables import read_table
 
@@ -168,6 +168,7 @@ def train(docs: DataFrame, labels: DataFrame, max_positive: int = MAX_POSITIVE,
     ``labels`` has ``doc_id`` and ``toxic``, of which 1 confirms a toxic document; its share
     among the labels is the class prior.  Without any toxic document the weights are empty.
     """
+    bound_batches(docs.sparkSession)
     labels = labels.where(~held_out() & F.col("toxic").isNotNull())
     toxic = labels.where("toxic = 1").select("doc_id").distinct()
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.session import ship_with_udfs
@@ -18,6 +18,18 @@ from encore.session import ship_with_udfs
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32
                    for b in range(256))
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = "67108864b"
+
+
+def bound_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Let a Python worker of this session take at most ``size`` of whole texts at a time.
+
+    A bound that the session has set itself stays.  Results do not depend on it.
+    """
+    if spark.conf.get(BATCH_BYTES) == DEFAULT_BATCH_BYTES:
+        spark.conf.set(BATCH_BYTES, size)
+
 
 def text_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text, one copied at a time; a null text is empty."""
