@@ -4,8 +4,9 @@ Text of one kind stands on one path of tags: paragraphs on ``html/body/div/p``,
 on ``html/body/ul/li/a``.  Per path, the length of text and the number of punctuation marks
 are summed and divided by the path's number of blocks.  Both ratios are smoothed over
 neighbouring blocks in page order and multiplied.  Paths that reach a share of the page's
-mean score hold content.  Their closest common element is the article: it also holds
-headings and short paragraphs that have a low score of their own.
+mean score hold content.  The closest element around all of it is the article: it also holds
+headings and short paragraphs that have a low score of their own.  A title or a short text just
+outside the article belongs to it too, unless it consists of links, as menus do.
 
 Elements whose tag, class, id or role names a menu, advert, comment or the like never count.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,6 @@ from encore.sources.tables import read_table
 
 # A path counts as content from this share of the mean score of a page's characters on.
 CONTENT_SHARE = 0.1
-# The article is the closest element around this share of the content.
-ARTICLE_SHARE = 0.8
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -47,6 +48,9 @@ OTHER_NAMES = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
 LIST_ROOTS = frozenset("ul ol dl table".split())
+# Elements that are parts of an article, never a whole one.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption".split())
+PART_TAGS = TEXT_TAGS | LIST_ROOTS | frozenset("thead tbody tfoot tr th".split())
 
 PUNCTUATION = re.compile(r"[,.;:!?，。；：！？、]")
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -60,6 +64,15 @@ MARKUP = re.compile(
     |<[!/?a-z][^<>]*\Z""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
 
 
+class Block(NamedTuple):
+    """Text between two block-level tags, with the numbers of the elements around it."""
+
+    text: str
+    path: str
+    elements: tuple[int, ...]
+    is_link: bool  # at least half of the text is in links
+
+
 class Blocks:
     """Splits a page into blocks of text, each with its tag path and chain of elements."""
 
@@ -67,7 +80,8 @@ class Blocks:
         self.stack: list[tuple[str, int, bool]] = []  # tag, element number, excluded
         self.elements = 0
         self.parts: list[str] = []
-        self.found: list[tuple[str, str, tuple[int, ...]]] = []
+        self.linked = 0  # characters of the parts that are in links
+        self.found: list[Block] = []
         start = 0
         for markup in MARKUP.finditer(html):
             self.add_text(html[start:markup.start()])
@@ -81,11 +95,11 @@ class Blocks:
         if not self.parts:
             return
         text = " ".join(unescape("".join(self.parts)).split())
-        self.parts = []
+        linked, self.parts, self.linked = self.linked, [], 0
         if text:
             own = [(tag, number) for tag, number, _ in self.stack if tag not in INLINE_TAGS]
-            self.found.append((text, "/".join(tag for tag, _ in own),
-                               tuple(number for _, number in own)))
+            self.found.append(Block(text, "/".join(tag for tag, _ in own),
+                                    tuple(number for _, number in own), 2 * linked >= len(text)))
 
     def pop_to(self, depth: int) -> None:
         if any(tag not in INLINE_TAGS for tag, _, _ in self.stack[depth:]):
@@ -123,48 +137,64 @@ class Blocks:
     def add_text(self, text: str) -> None:
         if text and not (self.stack and self.stack[-1][2]):
             self.parts.append(text)
+            if any(tag == "a" for tag, _, _ in self.stack):
+                self.linked += len(text.strip())
 
 
-def path_scores(blocks: list[tuple[str, str, tuple[int, ...]]]) -> dict[str, float]:
+def path_scores(blocks: list[Block]) -> dict[str, float]:
     """Fused length and punctuation ratio of every tag path of a page."""
     sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for text, path, _ in blocks:
+    for text, path, *_ in blocks:
         for at, value in enumerate((len(text), len(PUNCTUATION.findall(text)), 1)):
             sums[path][at] += value
     ratios = np.array([[sums[path][0] / sums[path][2], sums[path][1] / sums[path][2]]
-                       for _, path, _ in blocks])
+                       for _, path, *_ in blocks])
     padded = np.concatenate([ratios[:1], ratios, ratios[-1:]])
     smooth = 0.25 * padded[:-2] + 0.5 * ratios + 0.25 * padded[2:]
     fused = smooth[:, 0] * (1 + smooth[:, 1])
     scores: dict[str, list[float]] = defaultdict(list)
-    for (_, path, _), score in zip(blocks, fused.tolist()):
+    for (_, path, *_), score in zip(blocks, fused.tolist()):
         scores[path].append(score)
     return {path: sum(own) / len(own) for path, own in scores.items()}
 
 
+def article_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of a page that belong to its article."""
+    scores = path_scores(blocks)
+    total = sum(len(block.text) for block in blocks)
+    mean = sum(scores[block.path] * len(block.text) for block in blocks) / total
+    content = [at for at, block in enumerate(blocks)
+               if scores[block.path] >= CONTENT_SHARE * mean]
+    # Links take a high score from a paragraph next to them.
+    content = [at for at in content if not blocks[at].is_link] or content
+    article = commonprefix([blocks[at].elements for at in content])
+    tags = blocks[content[0]].path.split("/")[:len(article)]
+    if "article" in tags:
+        size = len(tags) - tags[::-1].index("article")
+    else:
+        size = len(tags)
+        if tags and tags[-1] == "td" and any(blocks[at].elements == article for at in content):
+            size -= 1
+        while size and tags[size - 1] in PART_TAGS:
+            size -= 1
+    inside = [block.elements[:size] == article[:size] for block in blocks]
+    whole_page = not size or tags[size - 1] in ("html", "body")
+    if whole_page:
+        inside = [content[0] <= at <= content[-1] for at in range(len(blocks))]
+    # What stands around the article in the closest element that holds more than it.
+    outer = size
+    while outer and sum(block.elements[:outer] == article[:outer] for block in blocks) <= sum(inside):
+        outer -= 1
+    on_page = not outer or tags[outer - 1] in ("html", "body")
+    return [block for block, within in zip(blocks, inside)
+            if within or not block.is_link and block.elements[:outer] == article[:outer]
+            and (not on_page or block.path.rpartition("/")[2] in TEXT_TAGS)]
+
+
 def main_text(html: str) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none."""
     blocks = Blocks(html).found
-    if not blocks:
-        return ""
-    scores = path_scores(blocks)
-    total = sum(len(text) for text, _, _ in blocks)
-    mean = sum(scores[path] * len(text) for text, path, _ in blocks) / total
-    inside: dict[int, int] = defaultdict(int)  # characters of content by element
-    content = 0
-    for text, path, elements in blocks:
-        if scores[path] >= CONTENT_SHARE * mean:
-            content += len(text)
-            for element in elements:
-                inside[element] += len(text)
-    # Elements are numbered in page order, so the last one around most of the content that is
-    # not itself a single block among several is the closest.
-    around = [element for element, size in inside.items() if size >= ARTICLE_SHARE * content]
-    single = {elements[-1] for _, path, elements in blocks
-              if elements and path.rpartition("/")[2] in ("p", "h1", "h2", "h3", "li", "td", "pre")}
-    article = max((element for element in around if element not in single), default=None)
-    return "\n\n".join(text for text, _, elements in blocks
-                       if article is None or article in elements)
+    return "\n\n".join(block.text for block in article_blocks(blocks)) if blocks else ""
 
 
 @arrow_udf(StringType())
