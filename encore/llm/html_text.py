@@ -8,14 +8,18 @@ mean score hold content.  The closest element around all of it is the article: i
 headings and short paragraphs that have a low score of their own.  A title or a short text just
 outside the article belongs to it too, unless it consists of links, as menus do.
 
-Elements whose tag, class, id or role names a menu, advert, comment or the like never count.
+Elements whose tag names a menu, script or the like never count.  Forms, and elements whose
+class, id or role names an advert, sidebar, comment or the like, count only if they hold most of
+the page's content: then the name tells of the layout around an article.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Container
 from html import unescape
+from itertools import chain
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -37,7 +41,7 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s "
     "samp small span strike strong sub sup time tt u var wbr".split())
 OTHER_TAGS = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe input menu nav noscript "
+    "aside button canvas datalist dialog footer head header iframe input menu nav noscript "
     "object option script select style svg template textarea title".split())
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
@@ -48,11 +52,18 @@ OTHER_NAMES = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
 LIST_ROOTS = frozenset("ul ol dl table".split())
+# Readers' comments can be longer than the article, so they count only where they are all there is.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+# An element counts in spite of its name from this share of the content on.
+NAMED_SHARE = 0.5
+COMMENTS_SHARE = 0.95
 # Elements that are parts of an article, never a whole one.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption".split())
 PART_TAGS = TEXT_TAGS | LIST_ROOTS | frozenset("thead tbody tfoot tr th".split())
 
 PUNCTUATION = re.compile(r"[,.;:!?，。；：！？、]")
+# Words such as has-comments or no-sidebar, which tell of another element.
+REMARK = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]+[a-z]+", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # Comments, scripts and styles with their content, tags, declarations, and a tag cut off at the
 # end.  Groups: slash of an end tag, tag name, attributes.
@@ -74,9 +85,15 @@ class Block(NamedTuple):
 
 
 class Blocks:
-    """Splits a page into blocks of text, each with its tag path and chain of elements."""
+    """Splits a page into blocks of text, each with its tag path and chain of elements.
 
-    def __init__(self, html: str) -> None:
+    ``named`` gets the number of each form or element with a listed name, and the share of the
+    content from which on it counts.  Text in those listed in ``left_out`` is skipped.
+    """
+
+    def __init__(self, html: str, left_out: Container[int] = ()) -> None:
+        self.named: dict[int, float] = {}
+        self.left_out = left_out
         self.stack: list[tuple[str, int, bool]] = []  # tag, element number, excluded
         self.elements = 0
         self.parts: list[str] = []
@@ -120,12 +137,19 @@ class Blocks:
                     break
             self.end_block()
         if tag not in VOID_TAGS:
-            names = {name for _, value in ATTRIBUTE.findall(attributes)
-                     for name in re.split(r"[^a-z]+", value.lower())} if attributes else set()
-            excluded = bool(self.stack and self.stack[-1][2] or tag in OTHER_TAGS
-                            or tag not in ("html", "body", "article", "main")
-                            and names & OTHER_NAMES)
             self.elements += 1
+            names = {name for _, value in ATTRIBUTE.findall(attributes)
+                     for name in re.split(r"[^a-z]+", REMARK.sub(" ", value).lower())
+                     } & OTHER_NAMES if attributes else set()
+            # The header of an article holds its title.
+            in_article = (tag == "header" or "header" in names) and any(
+                outer == "article" for outer, _, _ in self.stack)
+            if in_article:
+                names -= {"header"}
+            if tag == "form" or names and tag not in ("html", "body", "article", "main"):
+                self.named[self.elements] = COMMENTS_SHARE if names & COMMENT_NAMES else NAMED_SHARE
+            excluded = bool(self.stack and self.stack[-1][2] or self.elements in self.left_out
+                            or tag in OTHER_TAGS and not (tag == "header" and in_article))
             self.stack.append((tag, self.elements, excluded))
 
     def end_tag(self, tag: str, attributes: str) -> None:
@@ -158,15 +182,42 @@ def path_scores(blocks: list[Block]) -> dict[str, float]:
     return {path: sum(own) / len(own) for path, own in scores.items()}
 
 
-def article_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks of a page that belong to its article."""
+def content_places(blocks: list[Block]) -> list[int]:
+    """Which blocks of a page hold content, by the scores of their paths."""
     scores = path_scores(blocks)
     total = sum(len(block.text) for block in blocks)
     mean = sum(scores[block.path] * len(block.text) for block in blocks) / total
     content = [at for at, block in enumerate(blocks)
                if scores[block.path] >= CONTENT_SHARE * mean]
     # Links take a high score from a paragraph next to them.
-    content = [at for at in content if not blocks[at].is_link] or content
+    return [at for at in content if not blocks[at].is_link] or content
+
+
+def page_blocks(html: str) -> list[Block]:
+    """The blocks of a page outside of adverts, comments and the like."""
+    page = Blocks(html)
+    if not page.named or not page.found:
+        return page.found
+    content = [page.found[at] for at in content_places(page.found)]
+    # Where the page marks its article, named elements that neither hold it nor lie in it are others.
+    marked = [block.elements for block in page.found if "article" in block.path.split("/")]
+    left_out = page.named.keys() - set(chain(*marked)) if marked else set()
+    for share in (COMMENTS_SHARE, NAMED_SHARE):
+        content = [block for block in content if left_out.isdisjoint(block.elements)]
+        inside: dict[int, int] = defaultdict(int)  # characters of content by element
+        for block in content:
+            for element in block.elements:
+                inside[element] += len(block.text)
+        most = share * sum(len(block.text) for block in content)
+        left_out |= {element for element, own in page.named.items()
+                     if own == share and inside[element] <= most}
+    # Where every piece of the content has such a name, as in a list of comments, names tell nothing.
+    return Blocks(html, left_out).found or page.found
+
+
+def article_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of a page that belong to its article."""
+    content = content_places(blocks)
     article = commonprefix([blocks[at].elements for at in content])
     tags = blocks[content[0]].path.split("/")[:len(article)]
     if "article" in tags:
@@ -193,7 +244,7 @@ def article_blocks(blocks: list[Block]) -> list[Block]:
 
 def main_text(html: str) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none."""
-    blocks = Blocks(html).found
+    blocks = page_blocks(html)
     return "\n\n".join(block.text for block in article_blocks(blocks)) if blocks else ""
 
 
