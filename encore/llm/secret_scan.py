@@ -106,7 +106,9 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id",
                         F.floor((F.col("span.end") + scope) / scope))).alias("block")))
     others = rows.select(F.col("id").alias("other_id"), F.col("text_hash").alias("other_hash"),
                          F.col("span").alias("other"), role[F.col("span.kind")].alias("other_role"),
-                         F.floor(F.col("span.start") / scope).alias("other_block"))
+                         F.explode(F.sequence(
+                             F.floor(F.col("span.start") / scope),
+                             F.floor(F.col("span.end") / scope))).alias("other_block"))
     in_scope = ((F.col("other.start") <= F.col("span.end") + scope)
                 & (F.col("other.end") >= F.col("span.start") - scope))
     linked = (weak.join(others, F.col("id").eqNullSafe(F.col("other_id"))
