@@ -2,8 +2,8 @@
 
 Passwords in assignments, cloud access keys and long hex strings are reported wherever they
 stand.  A login name, a bare 40-character key or the address of an endpoint says little by
-itself.  It is reported when the part that completes it lies within ``SCOPE`` characters: an
-identifier next to a key, a secret next to a login name or an endpoint.  Parts are linked with
+itself.  It is reported when a part that completes it lies within ``SCOPE`` characters: an
+identifier or an endpoint next to a key, a secret next to a login name or an endpoint.  Parts are linked with
 an interval join on blocks of ``SCOPE`` characters.
 
 Everything runs as Spark SQL expressions.  A text is searched where it is read and never
@@ -44,8 +44,8 @@ WEAK = [
     Part("key", "secret", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     Part("endpoint", "endpoint", r"""\b(?i:https?|jdbc:[a-z]+|s3|postgres(?:ql)?|mongodb|redis)://[^\s"'<>]+"""),
 ]
-# The role that completes a weak part of each role.
-COMPLETED_BY = {"identifier": "secret", "secret": "identifier", "endpoint": "secret"}
+# The roles that complete a weak part of each role.
+COMPLETED_BY = {"identifier": ["secret"], "secret": ["identifier", "endpoint"], "endpoint": ["secret"]}
 SCOPE = 400
 
 
@@ -94,13 +94,16 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id",
                           for rank, part in enumerate(parts))).checkpoint()
     strong = F.array_sort(F.concat(*(part.kind for part in STRONG)))
     role = F.create_map(*(F.lit(value) for part in parts for value in (part.kind, part.role)))
-    completed_by = F.create_map(*(F.lit(value) for pair in COMPLETED_BY.items() for value in pair))
+    completed_by = F.create_map(*(column for own, others in COMPLETED_BY.items()
+                                  for column in (F.lit(own), F.array(*map(F.lit, others)))))
     rows = (found.where(F.size(F.concat(*(part.kind for part in WEAK))) > 0)
             .select("id", "text_hash",
                     F.explode(F.array_distinct(F.concat(*(part.kind for part in parts)))).alias("span"))
             .distinct())
     weak = (rows.where(F.col("span.kind").isin([part.kind for part in WEAK]))
-            .select("id", "text_hash", "span", completed_by[role[F.col("span.kind")]].alias("role"),
+            .select("id", "text_hash", "span",
+                    F.explode(completed_by[role[F.col("span.kind")]]).alias("role"))
+            .select("id", "text_hash", "span", "role",
                     F.explode(F.sequence(
                         F.floor((F.col("span.start") - scope) / scope),
                         F.floor((F.col("span.end") + scope) / scope))).alias("block")))
