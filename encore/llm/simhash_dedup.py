@@ -7,14 +7,17 @@ copies count once.
 
 Variants are shuffled by their leading bits.  A fingerprint is sent once to each bucket that
 holds any of its variants, and the bucket writes out those variants itself, which moves about
-a hundredth of the bytes.  Within a bucket, colliding fingerprints are checked bit by bit and
-linked to one of their group, never as all pairs.
+a hundredth of the bytes.  A bucket that many near copies make too full is split by further
+bits until each part has a bounded number of variants.  Within a bucket, colliding
+fingerprints are checked bit by bit and linked to one of their group, never as all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
+from math import ceil, comb, log2
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,8 @@ from encore.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BUCKET_VARIANTS = 1 << 21  # variants that a bucket should hold on average
+BUCKET_VARIANTS = 1 << 21  # variants that a bucket should hold on average; over twice as many are split
+SPLIT_BITS = 6
 
 # For each value of a byte, its eight bits from the lowest.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -86,14 +90,14 @@ def _groups(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def _link_bucket(prefix_bits: int, max_distance: int
-                 ) -> Callable[[pa.Table], pa.Table]:
+def _link_bucket(max_distance: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
     """Links between the fingerprints whose variants meet in one bucket."""
-    reach, free = (max_distance + 1) // 2, 64 - prefix_bits
+    reach = (max_distance + 1) // 2
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        free, bucket = 64 - key[0].as_py(), key[1].as_py()
         prints = np.unique(table.column("fingerprint").to_numpy()).view(np.uint64)
-        spent = np.bitwise_count((prints >> np.uint64(free)) ^ np.uint64(key[0].as_py()))
+        spent = np.bitwise_count((prints >> np.uint64(free)) ^ np.uint64(bucket))
         variants, owners, flips = [], [], []
         low = prints & np.uint64((1 << free) - 1)
         for more in range(reach + 1):
@@ -121,6 +125,51 @@ def _link_bucket(prefix_bits: int, max_distance: int
     return run
 
 
+def _split(rows: DataFrame, bits: int, more: int, reach: int) -> DataFrame:
+    """``rows`` sent on from buckets of ``bits`` leading bits to those of ``more`` further bits.
+
+    ``rows`` has ``fingerprint, bucket, left``: how many bits its variants may still flip.
+    """
+    masks = [[int(mask) for flips in range(min(left, more) + 1) for mask in bit_masks(more, flips)]
+             for left in range(reach + 1)]
+    own = F.shiftrightunsigned("fingerprint", 64 - bits - more).bitwiseAND(F.lit((1 << more) - 1))
+    allowed = F.array(*(F.array(*(F.lit(mask).cast("long") for mask in some)) for some in masks))
+    return rows.select("fingerprint", "bucket", "left",
+                       F.explode(F.element_at(allowed, F.col("left") + 1)).alias("mask")).select(
+        "fingerprint", F.shiftleft("bucket", more).bitwiseOR(own.bitwiseXOR(F.col("mask"))).alias("bucket"),
+        (F.col("left") - F.bit_count("mask")).alias("left"))
+
+
+def variant_buckets(prints: DataFrame, max_distance: int = MAX_DISTANCE,
+                    bucket_variants: int = BUCKET_VARIANTS) -> DataFrame:
+    """``fingerprint, bits, bucket``: each fingerprint in every bucket that holds a variant of it.
+
+    A bucket is named by the ``bits`` leading bits of its variants.  Each variant belongs to one
+    bucket, which has at most twice ``bucket_variants``, or all but the last bit fixed.
+    """
+    reach = (max_distance + 1) // 2
+    per_print = sum(comb(64, flips) for flips in range(reach + 1))
+    bits = max(1, ceil(log2(max(1, prints.count() * per_print / bucket_variants))))
+    rows = _split(prints.select("fingerprint", F.lit(0).cast("long").alias("bucket"),
+                                F.lit(reach).alias("left")), 0, bits, reach)
+    found = []
+    while bits < 63:
+        sizes = F.array(*(F.lit(sum(comb(64 - bits, flips) for flips in range(left + 1)))
+                          for left in range(reach + 1)))
+        # Each full bucket holds many variants, so there are few of them.
+        full = F.broadcast(rows.groupBy("bucket").agg(
+            F.sum(F.element_at(sizes, F.col("left") + 1)).alias("variants")).where(
+                F.col("variants") > 2 * bucket_variants).select("bucket").checkpoint())
+        if full.isEmpty():
+            break
+        found.append(rows.join(full, "bucket", "left_anti").withColumn("bits", F.lit(bits)))
+        more = min(SPLIT_BITS, 63 - bits)
+        rows = _split(rows.join(full, "bucket", "left_semi"), bits, more, reach)
+        bits += more
+    found.append(rows.withColumn("bits", F.lit(bits)))
+    return reduce(DataFrame.unionByName, found).select("fingerprint", "bits", "bucket")
+
+
 def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE,
                       bucket_variants: int = BUCKET_VARIANTS) -> DataFrame:
     """``fingerprint, hub``: links that connect all fingerprints within ``max_distance`` bits.
@@ -128,18 +177,10 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE,
     ``prints`` has one column ``fingerprint`` of distinct longs.  Linked fingerprints share a
     hub, which is one of them; a fingerprint without a neighbour has no row.
     """
-    reach = (max_distance + 1) // 2
-    per_print = sum(len(bit_masks(64, flips)) for flips in range(reach + 1))
-    prefix_bits = max(1, int(np.ceil(np.log2(max(1, prints.count() * per_print
-                                                     / bucket_variants)))))
-    masks = [int(mask) for flips in range(min(reach, prefix_bits) + 1)
-             for mask in bit_masks(prefix_bits, flips)]
-    prefix = F.shiftrightunsigned("fingerprint", 64 - prefix_bits)
-    buckets = F.explode(F.transform(F.array(*map(F.lit, masks)),
-                                    lambda mask: prefix.bitwiseXOR(mask.cast("long"))))
-    return (prints.select("fingerprint", buckets.alias("bucket"))
-            .groupBy("bucket")
-            .applyInArrow(_link_bucket(prefix_bits, max_distance), "fingerprint long, hub long"))
+    ensure_checkpoint_dir(prints.sparkSession)
+    return (variant_buckets(prints, max_distance, bucket_variants)
+            .groupBy("bits", "bucket")
+            .applyInArrow(_link_bucket(max_distance), "fingerprint long, hub long"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
