@@ -209,9 +209,14 @@ def frequent_phrases(blocks: DataFrame, folder: str, least: int = LEAST_COUNT,
         levels.append(spark.read.parquet(path))
         if lengths.stop <= most_words:
             known = spark.sparkContext.broadcast(known_fingerprints(levels[-1], max_filter_bits))
-    phrase = F.expr("substring(text, start + 1, size)").cast("string")
-    return (reduce(DataFrame.unionByName, levels).join(blocks.select("block", "lang", "text"), "block")
-            .groupBy("lang", phrase.alias("phrase")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # A task points to a block at most once for each phrase it counted, so the lists have a bound.
+    found = reduce(DataFrame.unionByName, levels).groupBy("block").agg(
+        F.collect_list(F.struct("start", "size", "n")).alias("found"))
+    phrase = "struct(cast(substring(text, at.start + 1, at.size) as string) as phrase, at.n as n)"
+    return (found.join(blocks.select("block", "lang", "text"), "block")
+            .select("lang", F.explode(F.expr(f"transform(found, at -> {phrase})")).alias("found"))
+            .groupBy("lang", F.col("found.phrase").alias("phrase")).agg(F.sum("found.n").alias("n"))
+            .where(F.col("n") >= least)
             .select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n"))
 
 
