@@ -180,6 +180,18 @@ def _count_phrases(lengths: range, part_words: int, known) -> Callable:
     return run
 
 
+def _phrase_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases that the pointers of each block name, with their counts."""
+    for batch in batches:
+        for lang, text, found in zip(*batch.columns):
+            text, found = text.as_py(), found.values
+            places = zip(found.field("start").to_pylist(), found.field("size").to_pylist())
+            phrases = pa.array([text[start:start + size] for start, size in places], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang.as_py()] * len(phrases), pa.string()), phrases.cast(pa.string()),
+                 found.field("n")], ["lang", "phrase", "n"])
+
+
 def known_fingerprints(frequent: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> np.ndarray:
     """A bitmap with the bits of all fingerprints set, and of few others unless it is full."""
     n_bits = BITMAP_BITS
@@ -212,10 +224,9 @@ def frequent_phrases(blocks: DataFrame, folder: str, least: int = LEAST_COUNT,
     # A task points to a block at most once for each phrase it counted, so the lists have a bound.
     found = reduce(DataFrame.unionByName, levels).groupBy("block").agg(
         F.collect_list(F.struct("start", "size", "n")).alias("found"))
-    phrase = "struct(cast(substring(text, at.start + 1, at.size) as string) as phrase, at.n as n)"
-    return (found.join(blocks.select("block", "lang", "text"), "block")
-            .select("lang", F.explode(F.expr(f"transform(found, at -> {phrase})")).alias("found"))
-            .groupBy("lang", F.col("found.phrase").alias("phrase")).agg(F.sum("found.n").alias("n"))
+    return (found.join(blocks.select("block", "lang", "text"), "block").select("lang", "text", "found")
+            .mapInArrow(_phrase_texts, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least)
             .select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n"))
 
