@@ -2,7 +2,7 @@
 
 The typed rows without ids are what every star builder and inspection query
 reads; ids are only attached when the staged table itself is asked for, since
-dense ids cost a range shuffle that no downstream query needs.
+dense ids cost a checkpoint that no downstream query needs.
 """
 
 from __future__ import annotations
@@ -17,14 +17,6 @@ from encore.schema import LOG_FIELDS, SONG_FIELDS, STAGING_EVENTS, STAGING_SONGS
 
 PLAY_PAGE = "NextSong"
 
-# Order of staged-event ids: event time first, so range partitions split evenly
-# even when one user or one title dominates.
-EVENT_ID_ORDER = ("ts", "sessionId", "itemInSession", "userId", "page", "level", "auth",
-                  "method", "status", "song", "artist", "length", "firstName", "lastName",
-                  "gender", "location", "registration", "userAgent")
-SONG_ID_ORDER = ("song_id", "title", "artist_id", "artist_name", "artist_location",
-                 "artist_latitude", "artist_longitude", "duration", "year", "num_songs")
-
 
 def parse_user_id(c) -> F.Column:
     """Log user id text to INTEGER: trimmed, empty gives NULL, bad text fails."""
@@ -75,12 +67,12 @@ def plays(staged_events: DataFrame) -> DataFrame:
 
 def with_event_ids(staged_events: DataFrame, start: int = 0) -> DataFrame:
     """Staged events with dense bigint ids (see :mod:`encore.functions.keys`)."""
-    return with_dense_id(staged_events, EVENT_ID_ORDER, "id", "bigint", start)
+    return with_dense_id(staged_events, id_type="bigint", start=start)
 
 
 def with_song_ids(staged_songs: DataFrame, start: int = 0) -> DataFrame:
     """Staged songs with dense int ids."""
-    return with_dense_id(staged_songs, SONG_ID_ORDER, "id", "int", start)
+    return with_dense_id(staged_songs, id_type="int", start=start)
 
 
 def distinct_records(staged_events: DataFrame) -> DataFrame:

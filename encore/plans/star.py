@@ -151,33 +151,15 @@ WITH staged_events AS (
 )
 """
 
-STAGE_LOG_EVENTS_SQL = STAR_CTES + """
-SELECT CAST(row_number() OVER (ORDER BY ts NULLS FIRST, sessionId NULLS FIRST,
-           itemInSession NULLS FIRST, userId NULLS FIRST, page NULLS FIRST, level NULLS FIRST,
-           auth NULLS FIRST, method NULLS FIRST, status NULLS FIRST, song NULLS FIRST,
-           artist NULLS FIRST, length NULLS FIRST, firstName NULLS FIRST, lastName NULLS FIRST,
-           gender NULLS FIRST, location NULLS FIRST, registration NULLS FIRST,
-           userAgent NULLS FIRST) - 1 AS BIGINT) AS id,
-       artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
-       method, page, registration, sessionId, song, status, ts, userAgent, userId
-FROM staged_events
-"""
-
-STAGE_SONG_RECORDS_SQL = STAR_CTES + """
-SELECT CAST(row_number() OVER (ORDER BY song_id NULLS FIRST, title NULLS FIRST,
-           artist_id NULLS FIRST, artist_name NULLS FIRST, artist_location NULLS FIRST,
-           artist_latitude NULLS FIRST, artist_longitude NULLS FIRST, duration NULLS FIRST,
-           year NULLS FIRST, num_songs NULLS FIRST) - 1 AS INTEGER) AS id,
-       num_songs, artist_id, artist_latitude, artist_longitude, artist_location, artist_name,
-       song_id, title, duration, year
-FROM staged_songs
-"""
+# The rows of tables with an id, without it: ids are distinct, and their order is open.
+STAGE_LOG_EVENTS_SQL = STAR_CTES + "SELECT * FROM staged_events"
+STAGE_SONG_RECORDS_SQL = STAR_CTES + "SELECT * FROM staged_songs"
+BUILD_SONGPLAYS_SQL = STAR_CTES + "SELECT * FROM songplay_rows"
 
 BUILD_USERS_SQL = STAR_CTES + "SELECT * FROM users_dim"
 BUILD_SONGS_SQL = STAR_CTES + "SELECT * FROM songs_dim"
 BUILD_ARTISTS_SQL = STAR_CTES + "SELECT * FROM artists_dim"
 BUILD_TIME_SQL = STAR_CTES + "SELECT * FROM time_dim"
-BUILD_SONGPLAYS_SQL = STAR_CTES + "SELECT * FROM songplays"
 
 COUNT_STAGING_EVENTS_SQL = STAR_CTES + "SELECT COUNT(*) AS n FROM staged_events"
 COUNT_STAGING_SONGS_SQL = STAR_CTES + "SELECT COUNT(*) AS n FROM staged_songs"

@@ -1,9 +1,7 @@
 """A warehouse of staging and star tables in the Spark session catalog.
 
-Tables are external Parquet tables under a root folder on shared storage, each in a
-folder of its own.  Dropping a table deletes that folder when this application created it.
-The folder of a table that an earlier application left in a lasting catalog is forgotten,
-not deleted; a warning names it, so that its owner can remove it.
+Tables are managed Parquet tables of a database on shared storage: they own their data, and
+the catalog frees it when a table is dropped, whichever application created it.
 
 Layout declarations become Spark layouts:
 
@@ -20,7 +18,6 @@ Layout declarations become Spark layouts:
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +27,6 @@ from encore.operators.constraints import guard_spec
 from encore.schema import TableSpec
 from encore.session import shared_dir
 
-log = logging.getLogger(__name__)
-
-# Folders of the tables that this application created, by database and table name.
-_created_folders: dict[tuple[str, str], str] = {}
-
 
 class Warehouse:
     """Staging and star tables of one database, stored under ``root``."""
@@ -45,8 +37,10 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or f"encore_{uuid.uuid4().hex[:10]}"
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # A catalog that lasts keeps the database's first folder.  One that ends with the session
+        # may leave tables behind, so a new database never takes up an old folder.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
-                  f"LOCATION '{self.root}/_database'")
+                  f"LOCATION '{self.root}/{uuid.uuid4().hex}'")
 
     @classmethod
     def lasting(cls, spark: SparkSession, database: str) -> Warehouse:
@@ -60,22 +54,13 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name(table))
 
     def drop(self, spec: TableSpec) -> None:
-        """``DROP TABLE IF EXISTS``, with the table's data if this application created it."""
-        folder = _created_folders.pop((self.database, spec.name), None)
-        if folder is None and self.exists(spec.name):
-            log.warning("the data of %s, stored by an earlier application, stays in %s",
-                        self.name(spec.name), self._described(spec.name, "Location"))
+        """``DROP TABLE IF EXISTS``; the catalog frees the table's data."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
-        if folder is not None:
-            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            path.getFileSystem(conf).delete(path, True)
 
     def create(self, spec: TableSpec) -> None:
         """``CREATE TABLE IF NOT EXISTS`` with the spec's columns and layout."""
         if self.exists(spec.name):
             return
-        location = f"{self.root}/{spec.name}-{uuid.uuid4().hex}"
         layout = ""
         if spec.bucket_by:
             layout = f" CLUSTERED BY (`{spec.bucket_by}`)"
@@ -83,8 +68,7 @@ class Warehouse:
                 layout += f" SORTED BY (`{spec.sort_by}`)"
             layout += f" INTO {self.buckets} BUCKETS"
         self.spark.sql(f"CREATE TABLE {self.name(spec.name)} ({spec.ddl()}) "
-                       f"USING parquet{layout} LOCATION '{location}'")
-        _created_folders[self.database, spec.name] = location
+                       f"USING parquet{layout}")
 
     def reset(self, specs: list[TableSpec]) -> None:
         """Drop every table (the fact first), then create them empty (the fact last)."""

@@ -130,7 +130,7 @@ def stream_songplays(spark: SparkSession, data_dir: str, source: str | None = No
         earlier = 0
         if _has_output(spark, output):
             earlier = spark.read.parquet(output).where(F.col("batch") < batch_id).count()
-        with_ids = with_dense_id(batch, star.SONGPLAY_PAYLOAD, "id", "bigint", start=earlier)
+        with_ids = with_dense_id(batch, start=earlier)
         guard_spec(with_ids, SONGPLAYS).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     _run(rows.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)

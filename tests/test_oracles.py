@@ -10,13 +10,10 @@ from encore.streaming import jobs as streams
 from oracle import assert_same
 
 PAIRS = {
-    "stage_log_events": (star.stage_log_events, star.STAGE_LOG_EVENTS_SQL),
-    "stage_song_records": (star.stage_song_records, star.STAGE_SONG_RECORDS_SQL),
     "build_users": (star.build_users, star.BUILD_USERS_SQL),
     "build_songs": (star.build_songs, star.BUILD_SONGS_SQL),
     "build_artists": (star.build_artists, star.BUILD_ARTISTS_SQL),
     "build_time": (star.build_time, star.BUILD_TIME_SQL),
-    "build_songplays": (star.build_songplays, star.BUILD_SONGPLAYS_SQL),
     "count_staging_events": (star.count_staging_events, star.COUNT_STAGING_EVENTS_SQL),
     "count_staging_songs": (star.count_staging_songs, star.COUNT_STAGING_SONGS_SQL),
     "count_songplays": (star.count_songplays, star.COUNT_SONGPLAYS_SQL),
@@ -79,12 +76,28 @@ PAIRS = {
                             incremental.UPSERT_USERS_LATEST_SQL),
     "stream_dedupe_log_events": (streams.stream_dedupe_log_events,
                                  streams.STREAM_DEDUPE_LOG_EVENTS_SQL),
-    "stream_songplays": (streams.stream_songplays, streams.STREAM_SONGPLAYS_SQL),
     "stream_plays_by_weekday": (streams.stream_plays_by_weekday, analytics.PLAYS_BY_WEEKDAY_SQL),
     "stream_inactivity_sessions": (streams.stream_inactivity_sessions,
                                    activity.INACTIVITY_SESSIONS_SQL),
 }
 
+# Jobs whose first column is an id that numbers the rows in any order.
+NUMBERED = {
+    "stage_log_events": (star.stage_log_events, star.STAGE_LOG_EVENTS_SQL),
+    "stage_song_records": (star.stage_song_records, star.STAGE_SONG_RECORDS_SQL),
+    "build_songplays": (star.build_songplays, star.BUILD_SONGPLAYS_SQL),
+    "stream_songplays": (streams.stream_songplays, streams.STREAM_SONGPLAYS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(NUMBERED))
+def test_numbered_rows_match_duckdb_statement(spark, data_dirs, name):
+    fn, sql = NUMBERED[name]
+    rows = fn(spark, data_dirs["sf0.01"])
+    assert rows.columns[0] == "id"
+    assert sorted(row.id for row in rows.select("id").collect()) == list(range(rows.count()))
+    assert_same(rows.drop("id"), sql, data_dirs["sf0.01"])
+
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_matches_duckdb_statement(spark, data_dirs, name):

@@ -90,3 +90,17 @@ def test_dense_ids_follow_the_order_and_any_partitioning(spark):
         got.sort(key=lambda r: r.id)
         assert [r.id for r in got] == list(range(10, 510))
         assert [(r.a, r.b) for r in got] == expected
+
+
+def test_dense_ids_without_an_order_need_no_shuffle(spark):
+    df = spark.createDataFrame([(i % 3,) for i in range(100)], "a int").repartition(7)
+    ranged = []
+    real = type(df).repartitionByRange
+    type(df).repartitionByRange = lambda *args: ranged.append(args) or real(*args)
+    try:
+        got = with_dense_id(df.where("a < 2"), start=5).collect()
+    finally:
+        type(df).repartitionByRange = real
+    assert not ranged
+    assert sorted(r.id for r in got) == list(range(5, 72))
+    assert sorted(r.a for r in got) == sorted(i % 3 for i in range(100) if i % 3 < 2)

@@ -166,3 +166,17 @@ def test_loading_staging_twice_doubles_rows_with_unique_ids(spark, data_dirs):
     for name, once in (("staging_events", 307), ("staging_songs", 14)):
         ids = [r.id for r in wh.table(name).select("id").collect()]
         assert sorted(ids) == list(range(2 * once))
+
+
+def test_a_table_dropped_by_another_session_frees_its_data(spark, data_dirs):
+    d = data_dirs["sf0.001"]
+    files = []
+    for session in (spark, spark.newSession()):
+        pipeline.populate_star(session, d, "shared_star")
+        rows = Warehouse.lasting(session, "shared_star").table("songplays")
+        files.append({os.path.dirname(urlparse(f).path) for f in rows.inputFiles()})
+    # Both refreshes used the table's one folder, which holds the rows of the last alone.
+    assert files[0] == files[1] and len(files[0]) == 1
+    assert spark.read.parquet(*files[0]).count() == rows.count() > 0
+    database = os.path.dirname(*files[0])
+    assert sorted(os.listdir(database)) == sorted(spec.name for spec in STAR_TABLES)
