@@ -19,6 +19,7 @@ Layout declarations become Spark layouts:
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from encore.operators.constraints import guard_spec
 from encore.schema import TableSpec
 from encore.session import shared_dir
 
+# Ends the name of a table that is about to replace another.
+NEXT = "__next"
+
 
 class Warehouse:
     """Staging and star tables of one database, stored under ``root``."""
@@ -107,6 +111,25 @@ class Warehouse:
         if spec.replicated or spec.sort_by:
             self.analyze(spec.name, columns=False)
 
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Let ``rows``, which may be read from the table itself, take the place of its rows.
+
+        They are written to a new table first, which then gets the name of the old one.
+        """
+        successor = replace(spec, name=spec.name + NEXT)
+        self.drop(successor)
+        self.create(successor)
+        self.append(successor, rows)
+        self.drop(spec)
+        self.finish_replacement(spec)
+
+    def finish_replacement(self, spec: TableSpec) -> None:
+        """Finish a replacement that was stopped after the old table was dropped; undo any other."""
+        successor = replace(spec, name=spec.name + NEXT)
+        if self.exists(successor.name) and not self.exists(spec.name):
+            self.spark.sql(f"ALTER TABLE {self.name(successor.name)} RENAME TO {self.name(spec.name)}")
+        self.drop(successor)
+
     def analyze(self, table: str, columns: bool = True) -> None:
         """Refresh stored table (and column) statistics, as ``STATUPDATE ON`` does."""
         suffix = " FOR ALL COLUMNS" if columns else ""
