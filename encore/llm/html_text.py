@@ -8,9 +8,11 @@ mean score hold content.  The closest element around all of it is the article: i
 headings and short paragraphs that have a low score of their own.  A title or a short text just
 outside the article belongs to it too, unless it consists of links, as menus do.
 
-Elements whose tag names a menu, script or the like never count.  Forms, and elements whose
-class, id or role names an advert, sidebar, comment or the like, count only if they hold most of
-the page's content: then the name tells of the layout around an article.
+Elements whose tag names a menu, script or the like never count.  Those whose class, id or role
+names reader comments or a notice are left out however long they are, unless they hold the page's
+title or there is no other text.  Forms, and elements named after an advert, sidebar or the like,
+count only if they hold most of the page's content: then the name tells of the layout around an
+article.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ import re
 from collections import defaultdict
 from collections.abc import Container
 from html import unescape
-from itertools import chain
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -52,18 +53,17 @@ OTHER_NAMES = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
 LIST_ROOTS = frozenset("ul ol dl table".split())
-# Readers' comments can be longer than the article, so they count only where they are all there is.
-COMMENT_NAMES = frozenset("comment comments disqus replies".split())
-# An element counts in spite of its name from this share of the content on.
+# Readers' comments and notices can be longer than the article.
+REMARK_NAMES = frozenset("comment comments consent cookie cookies disqus notice notices replies".split())
+# Any other element counts in spite of its name from this share of the content on.
 NAMED_SHARE = 0.5
-COMMENTS_SHARE = 0.95
 # Elements that are parts of an article, never a whole one.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption".split())
 PART_TAGS = TEXT_TAGS | LIST_ROOTS | frozenset("thead tbody tfoot tr th".split())
 
 PUNCTUATION = re.compile(r"[,.;:!?，。；：！？、]")
 # Words such as has-comments or no-sidebar, which tell of another element.
-REMARK = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]+[a-z]+", re.IGNORECASE)
+OTHER_ELEMENT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]+[a-z]+", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # Comments, scripts and styles with their content, tags, declarations, and a tag cut off at the
 # end.  Groups: slash of an end tag, tag name, attributes.
@@ -87,12 +87,13 @@ class Block(NamedTuple):
 class Blocks:
     """Splits a page into blocks of text, each with its tag path and chain of elements.
 
-    ``named`` gets the number of each form or element with a listed name, and the share of the
-    content from which on it counts.  Text in those listed in ``left_out`` is skipped.
+    ``remarks`` gets the numbers of comments and notices, ``named`` those of forms and other elements
+    with a listed name.  Text in elements listed in ``left_out`` is skipped.
     """
 
     def __init__(self, html: str, left_out: Container[int] = ()) -> None:
-        self.named: dict[int, float] = {}
+        self.remarks: set[int] = set()
+        self.named: set[int] = set()
         self.left_out = left_out
         self.stack: list[tuple[str, int, bool]] = []  # tag, element number, excluded
         self.elements = 0
@@ -139,15 +140,17 @@ class Blocks:
         if tag not in VOID_TAGS:
             self.elements += 1
             names = {name for _, value in ATTRIBUTE.findall(attributes)
-                     for name in re.split(r"[^a-z]+", REMARK.sub(" ", value).lower())
+                     for name in re.split(r"[^a-z]+", OTHER_ELEMENT.sub(" ", value).lower())
                      } & OTHER_NAMES if attributes else set()
             # The header of an article holds its title.
             in_article = (tag == "header" or "header" in names) and any(
                 outer == "article" for outer, _, _ in self.stack)
             if in_article:
                 names -= {"header"}
-            if tag == "form" or names and tag not in ("html", "body", "article", "main"):
-                self.named[self.elements] = COMMENTS_SHARE if names & COMMENT_NAMES else NAMED_SHARE
+            if names & REMARK_NAMES and tag not in ("html", "body", "main"):
+                self.remarks.add(self.elements)
+            elif tag == "form" or names and tag not in ("html", "body", "article", "main"):
+                self.named.add(self.elements)
             excluded = bool(self.stack and self.stack[-1][2] or self.elements in self.left_out
                             or tag in OTHER_TAGS and not (tag == "header" and in_article))
             self.stack.append((tag, self.elements, excluded))
@@ -196,21 +199,25 @@ def content_places(blocks: list[Block]) -> list[int]:
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page outside of adverts, comments and the like."""
     page = Blocks(html)
-    if not page.named or not page.found:
+    if not page.found or not (page.named or page.remarks):
         return page.found
-    content = [page.found[at] for at in content_places(page.found)]
+    title = next((block.elements for block in page.found if block.path.endswith("h1")), ())
+    left_out = page.remarks.difference(title)
+    blocks = [block for block in page.found if left_out.isdisjoint(block.elements)]
+    if all(block.is_link for block in blocks):
+        left_out, blocks = set(), page.found
+    content = [blocks[at] for at in content_places(blocks)]
     # Where the page marks its article, named elements that neither hold it nor lie in it are others.
-    marked = [block.elements for block in page.found if "article" in block.path.split("/")]
-    left_out = page.named.keys() - set(chain(*marked)) if marked else set()
-    for share in (COMMENTS_SHARE, NAMED_SHARE):
-        content = [block for block in content if left_out.isdisjoint(block.elements)]
-        inside: dict[int, int] = defaultdict(int)  # characters of content by element
-        for block in content:
-            for element in block.elements:
-                inside[element] += len(block.text)
-        most = share * sum(len(block.text) for block in content)
-        left_out |= {element for element, own in page.named.items()
-                     if own == share and inside[element] <= most}
+    marked = [block.elements for block in blocks if "article" in block.path.split("/")]
+    if marked:
+        left_out |= page.named.difference(*marked)
+    content = [block for block in content if left_out.isdisjoint(block.elements)]
+    inside: dict[int, int] = defaultdict(int)  # characters of content by element
+    for block in content:
+        for element in block.elements:
+            inside[element] += len(block.text)
+    most = NAMED_SHARE * sum(len(block.text) for block in content)
+    left_out |= {element for element in page.named if inside[element] <= most}
     # Where every piece of the content has such a name, as in a list of comments, names tell nothing.
     return Blocks(html, left_out).found or page.found
 
