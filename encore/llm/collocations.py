@@ -39,7 +39,8 @@ NO_LANGUAGE = "und"
 
 MAX_FILTER_BITS = 1 << 28
 BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap functions
-COUNTED_BYTES = 1 << 25  # text that a task counts at once
+BLOCK_BYTES = 1 << 20  # a block is closed from this size on
+COUNTED_BYTES = 1 << 23  # text that a task counts at once
 OUTPUT_ROWS = 1 << 17
 SALTS = 64
 
@@ -61,18 +62,21 @@ def in_pieces(text: bytes) -> bytes:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = 0
     for batch in batches:
-        blocks = defaultdict(list)
+        closed, open_texts = [], defaultdict(bytearray)
         for lang, text in zip(batch.column(1).to_pylist(), text_bytes(batch.column(2))):
-            blocks[lang].append(in_pieces(text))
-        texts = {lang: text for lang, parts in blocks.items() if (text := b"".join(parts))}
-        if not texts:
+            open_texts[lang] += in_pieces(text)
+            if len(open_texts[lang]) >= BLOCK_BYTES:
+                closed.append((lang, bytes(open_texts.pop(lang))))
+        closed += [(lang, bytes(text)) for lang, text in open_texts.items() if text]
+        if not closed:
             continue
-        first = (batch.column(0)[0].as_py() << 16) + number
-        number += len(texts)
+        first = (batch.column(0)[0].as_py() << 24) + number
+        number += len(closed)
+        langs, texts = zip(*closed)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(first, first + len(texts)), pa.int64()), pa.array(list(texts), pa.string()),
-             pa.array([text.count(b" ") + text.count(b"\n") for text in texts.values()], pa.int64()),
-             pa.array(list(texts.values()), pa.binary())], ["block", "lang", "n_words", "text"])
+            [pa.array(range(first, first + len(texts)), pa.int64()), pa.array(langs, pa.string()),
+             pa.array([text.count(b" ") + text.count(b"\n") for text in texts], pa.int64()),
+             pa.array(texts, pa.binary())], ["block", "lang", "n_words", "text"])
 
 
 @cache
@@ -92,7 +96,7 @@ class Block:
         self.starts = np.append(0, self.ends[:-1] + 1)
         line_ends = data[self.ends] == 10
         self.pieces = np.cumsum(line_ends) - line_ends
-        size = 1 << len(data).bit_length()
+        size = max(2 * BLOCK_BYTES, 1 << len(data).bit_length())
         self.inverse = _powers(INVERSE, size)
         self.prefix = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * _powers(BASE, size)[:len(data)], out=self.prefix[1:])
