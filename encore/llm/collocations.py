@@ -5,8 +5,9 @@ line ends, their words one space apart.  Polynomials over the prefixes of a bloc
 fingerprint of any phrase in it at once, so phrases are counted as numbers:
 
 1. each task counts the fingerprints of its blocks, comparing the text of every occurrence with
-   that of the first one, and keeps a pointer to that;
-2. the counts are shuffled by fingerprint, and those that reach the threshold in total stay;
+   that of the first one, and keeps a pointer to that and a checksum of its text;
+2. the counts are shuffled, packed by ranges of fingerprints, and those that reach the threshold in
+   total stay, apart where their checksums or sizes differ;
 3. only they are looked up in the blocks, and added up again by their text, which separates
    phrases that share a fingerprint.
 
@@ -21,6 +22,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache, reduce
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +43,9 @@ NO_LANGUAGE = "und"
 MAX_FILTER_BITS = 1 << 28
 BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap functions
 BLOCK_BYTES = 1 << 20  # a block is closed from this size on
-COUNTED_BYTES = 1 << 23  # text that a task counts at once
-OUTPUT_ROWS = 1 << 17
+COUNTED_PHRASES = 1 << 20  # occurrences that a task counts at once
+COUNTED_BYTES = 1 << 26  # text whose counts a task sends on together
+BUCKET_WORDS = 1 << 20  # of the corpus, for each range of fingerprints
 SALTS = 64
 
 # Lower-cases A-Z and ends a piece at punctuation marks and line ends.
@@ -125,62 +129,113 @@ def same_texts(text: bytes, left: np.ndarray, right: np.ndarray, sizes: np.ndarr
     return same
 
 
-def _counted(blocks: list[int], texts: list[bytes], found: list[tuple[np.ndarray, ...]]
-             ) -> Iterator[pa.RecordBatch]:
-    """Each different phrase of some blocks with its count and the place of one occurrence."""
-    begins = np.cumsum([0, *map(len, texts)])[:-1]
-    prints, starts, sizes = map(np.concatenate, zip(*found))
+class Counts(NamedTuple):
+    """Phrases in order of their fingerprints, with one place of each in a text."""
+
+    prints: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
+
+
+def added_up(text: bytes, parts: list[Counts]) -> Counts:
+    """The counts of all parts, one for each different phrase."""
+    prints, starts, sizes, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(prints)
-    prints, starts, sizes = prints[order], starts[order], sizes[order]
+    prints, starts, sizes, counts = prints[order], starts[order], sizes[order], counts[order]
     first = np.append(True, prints[1:] != prints[:-1])[:len(prints)]
-    group = np.cumsum(first) - 1
-    heads = np.flatnonzero(first)
-    more = np.flatnonzero(~first)
-    head = heads[group[more]]
-    same = sizes[more] == sizes[head]
-    same[same] = same_texts(b"".join(texts), starts[more[same]], starts[head[same]], sizes[more[same]])
-    counts = 1 + np.bincount(group[more[same]], minlength=len(heads))
-    # Other phrases with the fingerprint of the first are passed on one by one.
+    heads, more = np.flatnonzero(first), np.flatnonzero(~first)
+    group = np.cumsum(first)[more] - 1
+    same = sizes[more] == sizes[heads[group]]
+    same[same] = same_texts(text, starts[more[same]], starts[heads[group[same]]], sizes[more[same]])
+    total = counts[heads] + np.bincount(group[same], counts[more[same]], len(heads)).astype(np.uint32)
+    # Another phrase with the fingerprint of the first stays apart.
     rows = np.append(heads, more[~same])
-    counts = np.append(counts, np.ones(len(rows) - len(heads), np.int64))
-    owner = np.searchsorted(begins, starts[rows], side="right") - 1
-    columns = [prints[rows].view(np.int64), counts, np.array(blocks, np.int64)[owner],
-               (starts[rows] - begins[owner]).astype(np.int32), sizes[rows].astype(np.int32)]
-    for at in range(0, len(rows), OUTPUT_ROWS):
-        yield pa.RecordBatch.from_arrays([pa.array(column[at:at + OUTPUT_ROWS]) for column in columns],
-                                         ["fingerprint", "n", "block", "start", "size"])
+    total = np.append(total, counts[more[~same]])
+    order = np.argsort(rows)
+    rows = rows[order]
+    return Counts(prints[rows], starts[rows], sizes[rows], total[order])
 
 
-def _count_phrases(lengths: range, part_words: int, known) -> Callable:
+def _packed(blocks: list[int], texts: list[bytes], parts: list[Counts], bits: int) -> pa.RecordBatch:
+    """The counts of some blocks, one row for each range of fingerprints with equal ``bits`` first bits."""
+    text = b"".join(texts)
+    found = added_up(text, parts)
+    begins = np.cumsum([0, *map(len, texts)])[:-1]
+    owners = np.searchsorted(begins, found.starts, side="right") - 1
+    checks = np.fromiter((crc32(text[start:start + size]) for start, size in
+                          zip(found.starts.tolist(), found.sizes.tolist())), np.uint32, len(owners))
+    columns = [found.prints, checks, found.counts, np.array(blocks, np.int64)[owners],
+               (found.starts - begins[owners]).astype(np.uint32), found.sizes.astype(np.uint32)]
+    ranges, at = np.unique(found.prints >> np.uint64(64 - bits), return_index=True)
+    bounds = [*at.tolist(), len(owners)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ranges.astype(np.int64))] + [
+            pa.array([column[start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
+            for column in columns], ["bucket", *PACKED])
+
+
+# Columns of packed counts, and the type of the numbers in each.
+PACKED = {"prints": np.uint64, "checks": np.uint32, "counts": np.uint32, "blocks": np.int64,
+          "starts": np.uint32, "sizes": np.uint32}
+
+
+def _frequent(least: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The phrases of a range of fingerprints whose fingerprint is found ``least`` times."""
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        prints, checks, counts, blocks, starts, sizes = (
+            np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in PACKED.items())
+        order = np.argsort(prints, kind="stable")
+        prints, counts = prints[order], counts[order].astype(np.int64)
+        first = np.append(True, prints[1:] != prints[:-1])
+        frequent = np.add.reduceat(counts, np.flatnonzero(first)) >= least
+        kept = np.flatnonzero(frequent[np.cumsum(first) - 1])
+        prints, counts, order = prints[kept], counts[kept], order[kept]
+        alike = (checks[order].astype(np.uint64) << np.uint64(32)) | sizes[order]
+        heads = np.flatnonzero(np.append(True, (prints[1:] != prints[:-1]) | (alike[1:] != alike[:-1]))[:len(prints)])
+        counts = np.add.reduceat(counts, heads) if len(heads) else counts
+        order = order[heads]
+        return pa.table({"fingerprint": prints[heads].view(np.int64), "n": counts, "block": blocks[order],
+                         "start": starts[order].astype(np.int32), "size": sizes[order].astype(np.int32)})
+    return run
+
+
+def _count_phrases(lengths: range, part_words: int, known, bits: int) -> Callable:
     """Counts phrases of the given lengths all of whose parts of ``part_words`` words are known.
 
     ``known`` broadcasts a bitmap of fingerprints, or is None where everything counts.
     """
+    def phrases(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        frequent = None
+        if known is not None:
+            parts, _ = block.phrases(part_words)
+            slots = parts & np.uint64(8 * len(known.value) - 1)
+            frequent = (known.value[slots >> np.uint64(3)] >> (slots & np.uint64(7))) & 1 > 0
+        for words in lengths:
+            prints, usable = block.phrases(words)
+            for part in range(words - part_words + 1 if known is not None else 0):
+                usable = usable & frequent[part:part + len(usable)]
+            at = np.flatnonzero(usable)
+            yield prints[at], block.starts[at], block.ends[at + words - 1] - block.starts[at]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, texts, found, size = [], [], [], 0
+        blocks, texts, parts, new, size = [], [], [], [], 0
         for batch in batches:
-            for number, lang, text in zip(*(batch.column(at).to_pylist() for at in range(3))):
-                block = Block(lang, text)
-                frequent = None
-                if known is not None:
-                    parts, _ = block.phrases(part_words)
-                    slots = parts & np.uint64(8 * len(known.value) - 1)
-                    frequent = (known.value[slots >> np.uint64(3)] >> (slots & np.uint64(7))) & 1 > 0
-                for words in lengths:
-                    prints, usable = block.phrases(words)
-                    for part in range(words - part_words + 1 if known is not None else 0):
-                        usable = usable & frequent[part:part + len(usable)]
-                    at = np.flatnonzero(usable)
-                    found.append((prints[at], block.starts[at] + size,
-                                  block.ends[at + words - 1] - block.starts[at]))
-                blocks.append(number)
+            for number, lang, text in zip(*batch.columns):
+                text = text.as_py()
+                for prints, starts, sizes in phrases(Block(lang.as_py(), text)):
+                    new.append(Counts(prints, starts + size, sizes, np.ones(len(prints), np.uint32)))
+                blocks.append(number.as_py())
                 texts.append(text)
                 size += len(text)
+                if sum(len(part.prints) for part in new) >= COUNTED_PHRASES:
+                    parts.append(added_up(b"".join(texts), new))
+                    new = []
                 if size >= COUNTED_BYTES:
-                    yield from _counted(blocks, texts, found)
-                    blocks, texts, found, size = [], [], [], 0
+                    yield _packed(blocks, texts, parts + new, bits)
+                    blocks, texts, parts, new, size = [], [], [], [], 0
         if blocks:
-            yield from _counted(blocks, texts, found)
+            yield _packed(blocks, texts, parts + new, bits)
     return run
 
 
@@ -214,14 +269,16 @@ def frequent_phrases(blocks: DataFrame, folder: str, least: int = LEAST_COUNT,
                      most_words: int = MOST_WORDS, max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """``lang, phrase, words, n``: all phrases of up to ``most_words`` words found ``least`` times."""
     spark = blocks.sparkSession
-    total = F.sum("n").over(Window.partitionBy("fingerprint"))
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    bits = max(4, (n_words // BUCKET_WORDS).bit_length())
+    packed = "bucket long, " + ", ".join(f"{name} binary" for name in PACKED)
     known, levels = None, []
     for lengths, part_words in ((range(1, 2), 0), (range(2, 3), 1), (range(3, most_words + 1), 2)):
         counts = blocks.select("block", "lang", "text").mapInArrow(
-            _count_phrases(lengths, part_words, known),
-            "fingerprint long, n long, block long, start int, size int")
+            _count_phrases(lengths, part_words, known, bits), packed)
         path = f"{folder}/phrases-from-{lengths.start}"
-        counts.withColumn("total", total).where(F.col("total") >= least).drop("total").write.parquet(path)
+        counts.groupBy("bucket").applyInArrow(
+            _frequent(least), "fingerprint long, n long, block long, start int, size int").write.parquet(path)
         levels.append(spark.read.parquet(path))
         if lengths.stop <= most_words:
             known = spark.sparkContext.broadcast(known_fingerprints(levels[-1], max_filter_bits))
