@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import timeparts
-from encore.operators.staging import with_event_ids, with_song_ids
+from encore.functions.keys import with_dense_id
 from encore.schema import (LOG_FIELDS, LOG_NUMERIC_FIELDS, SONG_FIELDS, STAGING_EVENTS,
                            STAGING_SONGS)
 from encore.session import ensure_checkpoint_dir, new_run_dir
@@ -47,7 +47,7 @@ def append_log_lines(wh: Warehouse, lines: DataFrame, max_errors: int = 0,
     bad = parsed.where(F.col(jsonload.REASON).isNotNull()).select("log_file", "line_no")
     jsonload.check_error_allowance(bad, max_errors, STAGING_EVENTS.name, "lines")
     typed = parsed.where(F.col(jsonload.REASON).isNull()).select(*LOG_FIELDS)
-    wh.append(STAGING_EVENTS, with_event_ids(typed, start=wh.max_id(STAGING_EVENTS) + 1))
+    wh.append(STAGING_EVENTS, with_dense_id(typed, start=wh.max_id(STAGING_EVENTS) + 1))
     wh.analyze(STAGING_EVENTS.name)
 
 
@@ -58,7 +58,7 @@ def append_song_files(wh: Warehouse, files: DataFrame, max_errors: int = 0) -> N
     bad = parsed.where(F.col(jsonload.REASON).isNotNull()).select("path").distinct()
     jsonload.check_error_allowance(bad, max_errors, STAGING_SONGS.name, "files")
     typed = parsed.where(F.col(jsonload.REASON).isNull()).select(*SONG_FIELDS)
-    wh.append(STAGING_SONGS, with_song_ids(typed, start=wh.max_id(STAGING_SONGS) + 1))
+    wh.append(STAGING_SONGS, with_dense_id(typed, id_type="int", start=wh.max_id(STAGING_SONGS) + 1))
     wh.analyze(STAGING_SONGS.name)
 
 
@@ -101,7 +101,7 @@ def quarantine_bad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _fresh(spark, "quarantine", [STAGING_EVENTS])
     parsed = parsed_lines(tables.log_lines(spark, data_dir))
     typed = parsed.where(F.col(jsonload.REASON).isNull()).select(*LOG_FIELDS)
-    wh.append(STAGING_EVENTS, with_event_ids(typed, start=wh.max_id(STAGING_EVENTS) + 1))
+    wh.append(STAGING_EVENTS, with_dense_id(typed, start=wh.max_id(STAGING_EVENTS) + 1))
     target = wh.name("quarantine")
     bad = parsed.where(F.col(jsonload.REASON).isNotNull()).select(
         "log_file", "line_no", "line", jsonload.REASON)
