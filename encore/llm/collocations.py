@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import cache, reduce
+from functools import reduce
 from typing import NamedTuple
 from zlib import crc32
 
@@ -83,12 +83,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(texts, pa.binary())], ["block", "lang", "n_words", "text"])
 
 
-@cache
+# Powers that a task has computed, by base and number.  A plain dictionary travels with the code to
+# executors that lack this package; a function wrapped by functools.cache does not.
+_known_powers: dict[tuple[int, int], np.ndarray] = {}
+
+
 def _powers(base: int, size: int) -> np.ndarray:
     """``base`` to the powers 0 to ``size`` - 1, modulo 2^64."""
-    factors = np.full(size, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors)
+    if (base, size) not in _known_powers:
+        factors = np.full(size, base, np.uint64)
+        factors[0] = 1
+        _known_powers[base, size] = np.cumprod(factors)
+    return _known_powers[base, size]
 
 
 class Block:
