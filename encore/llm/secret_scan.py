@@ -41,7 +41,9 @@ STRONG = [
 WEAK = [
     Part("login", "identifier",
          r"""\b(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""),
-    Part("key", "secret", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
+    # Forty hex digits are a commit or a checksum, not a key.
+    Part("key", "secret",
+         r"(?<![A-Za-z0-9+/=])(?![0-9a-f]{40}|[0-9A-F]{40})[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     Part("endpoint", "endpoint", r"""\b(?i:https?|jdbc:[a-z]+|s3|postgres(?:ql)?|mongodb|redis)://[^\s"'<>]+"""),
 ]
 # The roles that complete a weak part of each role.
@@ -49,6 +51,23 @@ COMPLETED_BY = {"identifier": ["secret"], "secret": ["identifier", "endpoint"],
 SCOPE = 400
 
 
+def _running_ends(steps: Column) -> Column:
+    """``steps`` with ``end`` summed up to each step.
+
+    Each turn adds the sum that stands 1, 2, 4, ... places before, so the work grows with
+    n log n for n steps.  Appending to an array step by step would copy it every time.
+    """
+    turns = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(steps))).cast("int")),
+                        lambda turn: F.pow(F.lit(2), turn).cast("int"))
+
+    def add(done: Column, back: Column) -> Column:
+        return F.transform(done, lambda step, at: F.struct(
+            (step["end"] + F.coalesce(F.get(done, at - back)["end"], F.lit(0))).alias("end"),
+            step["size"].alias("size"), step["checked"].alias("checked")))
+
+    return F.aggregate(turns, steps, add)
+
+
 def spans_of(text: Column, part: Part, rank: int) -> Column:
     """Array of structs ``start, rank, kind, end`` of a part's matches, in code points.
 
@@ -57,24 +76,20 @@ def spans_of(text: Column, part: Part, rank: int) -> Column:
     pattern = F.lit(part.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     checked = F.regexp_extract_all(text, pattern, F.lit(part.group)) if part.group else matches
-    steps = F.arrays_zip(F.split(text, part.pattern, -1).alias("gap"), matches.alias("match"),
-                         checked.alias("checked"))
-    span = "struct<start: int, rank: int, kind: string, end: int>"
-    empty = F.array().cast(f"array<{span}>")
-
-    def add(done: Column, step: Column) -> Column:
-        start = done["end"] + F.char_length(step["gap"])
-        end = start + F.coalesce(F.char_length(step["match"]), F.lit(0))
-        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"),
-                         F.lit(part.kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("end"), F.when(
-            F.char_length(step["checked"]) >= part.least,
-            F.concat(done["spans"], F.array(found.cast(span)))).otherwise(
-                done["spans"]).alias("spans"))
-
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("end"), empty.alias("spans")), add,
-                        lambda done: done["spans"])
-    return F.when(text.rlike(part.pattern), found).otherwise(empty)
+    steps = F.transform(
+        F.arrays_zip(F.split(text, part.pattern, -1).alias("gap"), matches.alias("match"),
+                     checked.alias("checked")),
+        lambda step: F.struct(
+            (F.char_length(step["gap"]) + F.coalesce(F.char_length(step["match"]), F.lit(0))).alias("end"),
+            F.char_length(step["match"]).alias("size"), F.char_length(step["checked"]).alias("checked")))
+    # Wrapped in an array, the steps are computed once and then named by the lambda.
+    ends = F.transform(F.array(steps), _running_ends)[0]
+    found = F.transform(
+        F.filter(ends, lambda step: step["checked"] >= part.least),
+        lambda step: F.struct((step["end"] - step["size"]).alias("start"), F.lit(rank).alias("rank"),
+                              F.lit(part.kind).alias("kind"), step["end"].alias("end")))
+    span = "array<struct<start: int, rank: int, kind: string, end: int>>"
+    return F.when(text.rlike(part.pattern), found.cast(span)).otherwise(F.array().cast(span))
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id",
@@ -98,7 +113,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id",
                                   for column in (F.lit(own), F.array(*map(F.lit, others)))))
     rows = (found.where(F.size(F.concat(*(part.kind for part in WEAK))) > 0)
             .select("id", "text_hash",
-                    F.explode(F.array_distinct(F.concat(*(part.kind for part in parts)))).alias("span"))
+                    F.explode(F.concat(*(part.kind for part in parts))).alias("span"))
             .distinct())
     weak = (rows.where(F.col("span.kind").isin([part.kind for part in WEAK]))
             .select("id", "text_hash", "span",
