@@ -5,10 +5,13 @@ A class is a hash of a word's first and last bytes, so rare words still tell a s
 language and style of a text.  The number of parameters is fixed by ``CLASSES`` and
 ``STATES``; word counts grow with the corpus and stay distributed.
 
-Baum-Welch starts on a bounded sample and then runs ``PASSES`` times over every training text.
-Each partition adds up its expected counts, Spark sums them, and the next model comes from the
-totals.  For training, texts are cut into segments of ``SEGMENT`` tokens.  Scores use the scaled
-forward recursion over whole texts.
+Baum-Welch starts from word frequencies with a fixed random tilt for each state.  Its first
+steps read one of ``SHARES`` equal shares of the training texts each, so the states settle
+before all texts have been read; then it runs ``PASSES`` times over every text.  In each step the
+partitions add up their expected counts, Spark sums them, and the next model comes from the
+totals.  Texts fall into shares by their id and content, so the model does not depend on how
+they are partitioned, but for rounding.  For training, texts are cut into segments of ``SEGMENT``
+tokens.  Scores use the scaled forward recursion over whole texts.
 
 Words among the ``HEAD_WORDS`` most frequent are looked up where the text is read; the
 others are joined with the word counts.
@@ -34,8 +37,8 @@ STATES = 8
 CLASSES = 4096  # the last one holds only the end of a text
 END = CLASSES - 1
 SEGMENT = 128
-SAMPLE_TEXTS = 2_000
-SAMPLE_PASSES = 15
+SHARES = 16
+FADE = 0.5  # what the counts of one share weigh when the next one is added
 PASSES = 2
 HEAD_WORDS = 200_000
 BLOCK_TOKENS = 1 << 19
@@ -157,32 +160,43 @@ def _count_partition(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
-def _first_model(sample: list[np.ndarray], states: int) -> Model:
-    """A model from the bounded sample, started from random emissions with a fixed seed."""
-    random = np.random.default_rng(7)
-    segments = [text[at:at + SEGMENT] for text in sample for at in range(0, len(text), SEGMENT)]
-    used = np.bincount(np.concatenate([np.zeros(0, np.uint16), *segments]), minlength=CLASSES)
-    model = Model.of(np.ones(states), np.ones((states, states)) + 20 * states * np.eye(states),
-                     (used[:, None] + 0.1) * random.uniform(0.5, 1.5, (CLASSES, states)))
-    for _ in range(SAMPLE_PASSES if segments else 0):
-        model = Model.of(*expected_counts(model, segments))
-    return model
+def _first_model(used: np.ndarray, states: int) -> Model:
+    """Emissions near the frequencies ``used`` of the classes, tilted at random with a fixed seed."""
+    tilt = np.random.default_rng(7).uniform(0.5, 1.5, (CLASSES, states))
+    return Model.of(np.ones(states), np.ones((states, states)) + 20 * states * np.eye(states),
+                    (used[:, None] + 0.1) * tilt)
+
+
+def _summed_counts(classes: DataFrame, model: Model) -> np.ndarray:
+    """Expected counts of all class sequences: starts, transitions and emissions in one row."""
+    states = len(model.start)
+    counts = np.zeros(states + states * states + CLASSES * states)
+    for cell, value in (classes.select("classes")
+                        .mapInArrow(_count_partition(model), "cell long, value double")
+                        .groupBy("cell").agg(F.sum("value")).collect()):
+        counts[cell] = value
+    return counts
+
 
+def _model_of(counts: np.ndarray, states: int) -> Model:
+    start, move, emit = np.split(counts, [states, states + states * states])
+    return Model.of(start, move.reshape(states, states), emit.reshape(CLASSES, states))
 
-def train(classes: DataFrame, states: int = STATES, passes: int = PASSES) -> Model:
-    """Fit the model to all class sequences: one column of binary, 16-bit numbers."""
-    one_in = max(1, classes.count() // SAMPLE_TEXTS)
-    picked = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(one_in)) == 0
-    sample = classes.where(picked).limit(2 * SAMPLE_TEXTS).collect()
-    model = _first_model([np.frombuffer(row[0], np.uint16) for row in sample], states)
+
+def train(classes: DataFrame, used: np.ndarray, states: int = STATES, passes: int = PASSES) -> Model:
+    """Fit the model to all class sequences.
+
+    ``classes`` has a column of that name with binary, 16-bit numbers, and the ``share`` of each
+    text; ``used`` says how often each class occurs in them.
+    """
+    model, counts = _first_model(used, states), 0.0
+    for share in range(SHARES):
+        found = _summed_counts(classes.where(F.col("share") == share), model)
+        if found.any():
+            counts = FADE * counts + found
+            model = _model_of(counts, states)
     for _ in range(passes):
-        cells = (classes.mapInArrow(_count_partition(model), "cell long, value double")
-                 .groupBy("cell").agg(F.sum("value").alias("value")).collect())
-        counts = np.zeros(states + states * states + CLASSES * states)
-        for cell, value in cells:
-            counts[cell] = value
-        start, move, emit = np.split(counts, [states, states + states * states])
-        model = Model.of(start, move.reshape(states, states), emit.reshape(CLASSES, states))
+        model = _model_of(_summed_counts(classes, model), states)
     return model
 
 
@@ -201,19 +215,21 @@ def _class_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays([pa.array(
             [word_classes(space_words(text)).tobytes() for text in text_bytes(batch.column(0))],
-            pa.binary())], ["classes"])
+            pa.binary()), batch.column(1)], ["classes", "share"])
 
 
 def _class_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum of count + 0.5 over the words of each class."""
-    total = np.zeros(CLASSES)
+    """Tokens of each class, and the sum of count + 0.5 over its words."""
+    total, used = np.zeros(CLASSES), np.zeros(CLASSES)
     for batch in batches:
         words = batch.column(0).to_pylist()
         classes = word_classes(words)[:-1].astype(np.int64)
         classes[[at for at, word in enumerate(words) if word == END_WORD]] = END
-        total += np.bincount(classes, batch.column(1).to_numpy() + 0.5, CLASSES)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(total)],
-                                     ["class", "weight"])
+        counts = batch.column(1).to_numpy()
+        total += np.bincount(classes, counts + 0.5, CLASSES)
+        used += np.bincount(classes, counts, CLASSES)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(used), pa.array(total)],
+                                     ["class", "used", "weight"])
 
 
 SCORED = ("row long, id long, held_out boolean, n_tokens long, n_known long, words double, "
@@ -226,7 +242,8 @@ def _score_texts(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     ``shared`` broadcasts the model, the log10 weight of each class and the frequent words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, log_weight, head = shared.value
+        *arrays, log_weight, head = shared.value
+        model = Model(*arrays)
         for batch in batches:
             texts, known, sums, rare = [], [], [], []
             for text in text_bytes(batch.column(3)):
@@ -274,22 +291,27 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "language-model")
-    training = docs.where(~held_out(id_col)).select(text_col)
-    training.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(
+    training = docs.where(~held_out(id_col))
+    training.select(text_col).mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(
         F.sum("count").alias("count")).write.parquet(f"{folder}/counts")
-    training.mapInArrow(_class_texts, "classes binary").write.parquet(f"{folder}/classes")
+    share = F.pmod(F.xxhash64(id_col, text_col), F.lit(SHARES)).cast("int")
+    training.select(text_col, share.alias("share")).mapInArrow(
+        _class_texts, "classes binary, share int").write.parquet(f"{folder}/classes")
     counts = spark.read.parquet(f"{folder}/counts")
-    model = train(spark.read.parquet(f"{folder}/classes"))
 
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    used = np.zeros(CLASSES)
     weight = np.full(CLASSES, 0.5)  # for one unseen word of the class
-    for row in counts.mapInArrow(_class_weights, "class long, weight double").groupBy(
-            "class").agg(F.sum("weight")).collect():
-        weight[row[0]] += row[1]
+    for row in counts.mapInArrow(_class_weights, "class long, used double, weight double").groupBy(
+            "class").agg(F.sum("used"), F.sum("weight")).collect():
+        used[row[0]] = row[1]
+        weight[row[0]] += row[2]
+    model = train(spark.read.parquet(f"{folder}/classes"), used)
     weight[END] = max(0.5, weight[END] - 0.5)  # the end has no unseen words beside it
     head = {bytes(word): float(np.log10(count + 0.5)) for word, count in
             frequent_words(counts).collect()}
-    shared = spark.sparkContext.broadcast((model, np.log10(weight), head))
+    # Plain arrays can be read where this package is not installed.
+    shared = spark.sparkContext.broadcast((model.start, model.move, model.emit, np.log10(weight), head))
     docs.select(F.monotonically_increasing_id().alias("row"),
                 F.col(id_col).cast("long").alias("id"), held_out(id_col).alias("held_out"),
                 text_col).mapInArrow(_score_texts(shared), SCORED).write.parquet(f"{folder}/scored")
