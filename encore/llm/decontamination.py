@@ -95,9 +95,9 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Store the positional inverted index of whole texts at ``path`` and return it."""
     rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_col).cast("long"), text_col)
-    # Pages are compressed and read whole, so each holds one shard only.
+    # Row groups are written and read whole, so each holds one shard only.
     rows.mapInArrow(_index_partition, INDEX_SCHEMA).write.option(
-        "parquet.page.row.count.limit", 1).parquet(path)
+        "parquet.block.row.count.limit", 1).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
