@@ -44,7 +44,7 @@ MAX_FILTER_BITS = 1 << 28
 BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap functions
 BLOCK_BYTES = 1 << 20  # a block is closed from this size on
 COUNTED_PHRASES = 1 << 20  # occurrences that a task counts at once
-COUNTED_BYTES = 1 << 26  # text whose counts a task sends on together
+COUNTED_BYTES = 1 << 25  # text whose counts a task sends on together
 BUCKET_WORDS = 1 << 20  # of the corpus, for each range of fingerprints
 SALTS = 64
 
@@ -124,6 +124,7 @@ class Block:
 def same_texts(text: bytes, left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether ``sizes`` bytes from each two places of a text are equal, eight compared at a time."""
     eights = np.ndarray((len(text) + 1,), "<u8", text + bytes(8), strides=(1,))
+    sizes = sizes.astype(np.int64)
     same, going, done = np.ones(len(left), bool), np.arange(len(left)), 0
     while len(going):
         differ = eights[left[going] + done] ^ eights[right[going] + done]
@@ -136,7 +137,10 @@ def same_texts(text: bytes, left: np.ndarray, right: np.ndarray, sizes: np.ndarr
 
 
 class Counts(NamedTuple):
-    """Phrases in order of their fingerprints, with one place of each in a text."""
+    """Phrases in order of their fingerprints, with one place of each in a text.
+
+    All but the fingerprints are 32-bit numbers, since a task holds the counts of much text.
+    """
 
     prints: np.ndarray
     starts: np.ndarray
@@ -230,7 +234,8 @@ def _count_phrases(lengths: range, part_words: int, known, bits: int) -> Callabl
             for number, lang, text in zip(*batch.columns):
                 text = text.as_py()
                 for prints, starts, sizes in phrases(Block(lang.as_py(), text)):
-                    new.append(Counts(prints, starts + size, sizes, np.ones(len(prints), np.uint32)))
+                    new.append(Counts(prints, (starts + size).astype(np.uint32), sizes.astype(np.uint32),
+                                      np.ones(len(prints), np.uint32)))
                 blocks.append(number.as_py())
                 texts.append(text)
                 size += len(text)
@@ -348,11 +353,12 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP_PHRAS
     spark = docs.sparkSession
     bound_batches(spark)
     folder = new_run_dir(spark, "collocations")
+    # Row groups are written and read whole, so each holds one block only.
     docs.select(F.spark_partition_id().cast("long").alias("part"),
                 F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"),
                 F.col(text_col).cast("string")).mapInArrow(
         _blocks, "block long, lang string, n_words long, text binary").write.option(
-        "compression", "zstd").option("parquet.page.row.count.limit", 1).parquet(f"{folder}/blocks")
+        "compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     frequent_phrases(blocks, folder, least, most_words).write.parquet(f"{folder}/frequent")
     phrases = spark.read.parquet(f"{folder}/frequent")

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from encore.llm import decontamination
+from encore.llm import collocations, decontamination
 
 
 def rows_together(folder):
@@ -27,3 +27,11 @@ def test_index_shards_are_read_one_at_a_time(docs, tmp_path, monkeypatch):
     index = decontamination.build_index(docs, str(tmp_path / "index"))
     assert index.count() == 100
     assert rows_together(tmp_path / "index") == 1
+
+
+def test_text_blocks_are_read_one_at_a_time(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 8)
+    monkeypatch.setattr(collocations, "new_run_dir", lambda *_: str(tmp_path / "run"))
+    assert collocations.collocations(docs, least=150).count() == 1
+    assert spark.read.parquet(str(tmp_path / "run/blocks")).count() == 200
+    assert rows_together(tmp_path / "run/blocks") == 1
