@@ -19,6 +19,7 @@ from encore.operators.components import bipartite_components
 from encore.plans import star as star_plans
 from encore.plans.star import STAR_CTES
 from encore.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from encore.session import new_run_dir
 from encore.sources import tables
 
 
@@ -78,8 +79,14 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songplays rows whose foreign key value is absent from the referenced table."""
-    fact = star_plans.songplay_rows(spark, data_dir)
+    """Songplays rows whose foreign key value is absent from the referenced table.
+
+    The key columns of the fact are stored first, so that it is built once and not for each key.
+    """
+    path = new_run_dir(spark, "foreign-keys")
+    star_plans.songplay_rows(spark, data_dir).select(
+        *[col for col, _, _ in SONGPLAYS.foreign_keys]).write.parquet(path)
+    fact = spark.read.parquet(path)
     plays = star_plans.plays(spark, data_dir)
     songs_in = star_plans.staged_songs(spark, data_dir)
     dims = {
