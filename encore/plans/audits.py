@@ -138,8 +138,12 @@ def title_match_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log records occurring more than once, equal in all 19 columns."""
-    ev = tables.log_events(spark, data_dir)
+    """Log records occurring more than once, equal in all 19 columns.
+
+    Few records are repeats, so they are dealt out by key before they are counted: a task then keeps
+    the records of one shuffle partition in memory, not all of its part of the log.
+    """
+    ev = tables.log_events(spark, data_dir).repartition("ts", "sessionId", "itemInSession")
     copies = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") > 1).select(
         "log_file", "sessionId", "itemInSession", "ts", "page", "userId", "copies")

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
+
 from encore.operators import constraints
 from encore.plans import audits
 
 
+@pytest.mark.parametrize("job", [audits.duplicate_log_events])
+def test_rows_are_dealt_out_before_repeats_are_grouped(spark, data_dirs, capsys, job):
+    job(spark, data_dirs["sf0.001"]).explain()
+    plan = capsys.readouterr().out
+    assert plan[:plan.index("Exchange")].count("HashAggregate") == 2
+
+
 def test_foreign_key_audit_builds_the_fact_once(spark, data_dirs, monkeypatch):
     report, read = constraints.foreign_key_report, set()
 
