@@ -91,8 +91,13 @@ def title_matches(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
 
 
 def songplay_rows(plays: DataFrame, staged_songs: DataFrame, checked: bool = False) -> DataFrame:
-    """Distinct songplays payload 8-tuples, without ids."""
-    rows = _project(title_matches(plays, staged_songs), SONGPLAY_COLUMNS).distinct()
+    """Distinct songplays payload 8-tuples, without ids.
+
+    Few of them are repeats, so they are dealt out by key before repeats are dropped: a task then
+    keeps the rows of one shuffle partition in memory, not all that its part of the log matches.
+    """
+    rows = _project(title_matches(plays, staged_songs), SONGPLAY_COLUMNS)
+    rows = rows.repartition("start_time", "session_id", "song_id").distinct()
     return _guard(rows, SONGPLAYS, checked)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from encore.operators import constraints
-from encore.plans import audits
+from encore.plans import audits, star
 
 
-@pytest.mark.parametrize("job", [audits.duplicate_log_events])
+@pytest.mark.parametrize("job", [star.songplay_rows, audits.duplicate_log_events])
 def test_rows_are_dealt_out_before_repeats_are_grouped(spark, data_dirs, capsys, job):
     job(spark, data_dirs["sf0.001"]).explain()
     plan = capsys.readouterr().out
