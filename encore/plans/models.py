@@ -12,10 +12,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.keys import with_dense_id
+from encore.operators.best_songs import best_unplayed
 from encore.operators.staging import PLAY_PAGE
 from encore.operators.topk import top_k
 from encore.plans import star as star_plans
@@ -36,35 +37,17 @@ def recommend_unplayed(counts: DataFrame, k: int = 10, rank: int = 16, max_iter:
                        reg: float = 0.1, alpha: float = 10.0, seed: int = 7) -> DataFrame:
     """Top ``k`` songs per user by ALS score among songs the user has not played.
 
-    A user's top ``k + p`` scored songs, where ``p`` is the number of songs
-    the user played, always hold at least ``k`` unplayed ones.  Users are
-    grouped by ``k + p`` rounded up to a power of two and each group asks the
-    model for that many candidates, so heavy listeners get enough candidates
-    without every user paying for the largest history.
+    Songs are numbered for the model, which is trained on all plays; the search is exact (see
+    :mod:`encore.operators.best_songs`).
     """
-    spark = counts.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(counts.sparkSession)
     songs = with_dense_id(counts.select("song_id").distinct(), ["song_id"], "item", "int")
     ratings = counts.join(songs, "song_id").select(
         F.col("user_id").alias("user"), "item", F.col("plays").cast("float").alias("rating"))
     model = ALS(userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=True,
                 rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
                 coldStartStrategy="drop", checkpointInterval=5).fit(ratings)
-    history = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("played"))
-    need = F.pow(F.lit(2), F.ceil(F.log2(F.col("played") + F.lit(k)))).cast("int")
-    groups = history.select("user", need.alias("n")).checkpoint(eager=True)
-    sizes = sorted(r[0] for r in groups.select("n").distinct().collect())
-    candidates = None
-    for n in sizes:
-        subset = groups.where(F.col("n") == n).select("user")
-        recs = model.recommendForUserSubset(subset, n).select(
-            "user", F.explode("recommendations").alias("r"))
-        candidates = recs if candidates is None else candidates.unionByName(recs)
-    scored = candidates.select("user", F.col("r.item").alias("item"),
-                               F.col("r.rating").alias("score"))
-    unplayed = scored.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    top = unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = best_unplayed(model.userFactors, model.itemFactors, ratings.select("user", "item"), k)
     return top.join(songs, "item").select(
         F.col("user").alias("user_id"), F.col("rank").cast("int").alias("rank"), "song_id",
         F.col("score").cast("double").alias("score"))
@@ -87,7 +70,8 @@ def recommend_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     the songs dimension (one row per distinct title of the song id).  Users whose plays match no
     catalog song get the most popular songs, with a null score.
     """
-    counts = play_counts(star_plans.songplay_rows(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    counts = play_counts(star_plans.songplay_rows(spark, data_dir)).checkpoint()
     users = star_plans.plays(spark, data_dir).select(F.col("userId").alias("user_id")).where(
         "user_id IS NOT NULL").distinct()
     recs = recommend_unplayed(counts, k).unionByName(recommend_popular(users, counts, k))
