@@ -82,12 +82,12 @@ def title_matches(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
 
     Only ``title`` and ``song_id`` of the catalog are needed, and the builder
     deduplicates its output, so the catalog side is first reduced to distinct
-    ``(title, song_id)`` pairs.  Spark chooses the join strategy from runtime
-    sizes: a broadcast hash join when the reduced catalog is small, otherwise a
-    sort-merge join whose skewed title partitions adaptive execution splits.
+    ``(title, song_id)`` pairs.  A task keeps its share of those in memory and
+    passes plays by; it does not sort them, since all plays of a very popular
+    title come to one task.
     """
     catalog = staged_songs.select("title", "song_id").where(F.col("title").isNotNull()).distinct()
-    return plays.join(catalog, plays["song"] == catalog["title"], "inner")
+    return plays.join(catalog.hint("shuffle_hash"), plays["song"] == catalog["title"], "inner")
 
 
 def songplay_rows(plays: DataFrame, staged_songs: DataFrame, checked: bool = False) -> DataFrame:

@@ -15,6 +15,17 @@ def test_rows_are_dealt_out_before_repeats_are_grouped(spark, data_dirs, capsys,
     assert plan[:plan.index("Exchange")].count("HashAggregate") == 2
 
 
+def test_plays_are_matched_to_titles_without_sorting_them(spark, data_dirs, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star.songplay_rows(spark, data_dirs["sf0.001"]).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "HashJoin" in plan and "Sort" not in plan
+
+
 def test_foreign_key_audit_builds_the_fact_once(spark, data_dirs, monkeypatch):
     report, read = constraints.foreign_key_report, set()
 
