@@ -38,8 +38,9 @@ def erase(wh: Warehouse, user_ids: Sequence[int]) -> DataFrame:
         wh.finish_replacement(spec)
     plays = staging.plays(wh.table(STAGING_EVENTS.name)).select(F.col("ts").alias("start_time"), "userId")
     erased_times = plays.where(is_erased("userId")).select("start_time").distinct()
-    used = plays.where(~is_erased("userId")).join(erased_times, "start_time", "left_semi")
-    unused = erased_times.join(used, "start_time", "left_anti")
+    # Tasks keep the few times of erased users in memory and pass all other rows by, without sorting them.
+    used = plays.where(~is_erased("userId")).join(erased_times.hint("shuffle_hash"), "start_time", "left_semi")
+    unused = erased_times.join(used.hint("shuffle_hash"), "start_time", "left_anti").hint("shuffle_hash")
     report = []
     for spec in specs:
         rows = wh.table(spec.name)

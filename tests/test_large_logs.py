@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from encore.operators import constraints
-from encore.plans import audits, star
+from encore.plans import audits, star, stored
+from encore.schema import TIME
+from encore.sources.catalog import Warehouse
 
 
 @pytest.mark.parametrize("job", [star.songplay_rows, audits.duplicate_log_events])
@@ -26,6 +28,22 @@ def test_plays_are_matched_to_titles_without_sorting_them(spark, data_dirs, caps
     assert "HashJoin" in plan and "Sort" not in plan
 
 
+def test_times_are_erased_without_sorting_the_log(spark, data_dirs, capsys, monkeypatch):
+    stored.erase_users(spark, data_dirs["sf0.001"], user_ids=[], database="unsorted")
+    wh = Warehouse.lasting(spark, "unsorted")
+    kept = {}
+    monkeypatch.setattr(Warehouse, "replace", lambda _, spec, rows: kept.setdefault(spec.name, rows))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored.erase(wh, [wh.table("users").first().user_id])
+        kept[TIME.name].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "HashJoin" in plan and "Sort" not in plan
+
+
 def test_foreign_key_audit_builds_the_fact_once(spark, data_dirs, monkeypatch):
     report, read = constraints.foreign_key_report, set()
 
