@@ -14,6 +14,8 @@ guarded inside the write (see :mod:`encore.sources.catalog`).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,8 @@ SONGPLAY_COLUMNS = {"start_time": "ts", "user_id": "userId", "level": "level",
                     "song_id": "song_id", "artist_id": "artist", "session_id": "sessionId",
                     "location": "location", "user_agent": "userAgent"}
 SONGPLAY_PAYLOAD = tuple(SONGPLAY_COLUMNS)
+# Their songplays take some 150 MB of a task's memory while repeats are dropped.
+PLAYS_PER_TASK = 250_000
 
 
 def build_users(plays: DataFrame, checked: bool = True) -> DataFrame:
@@ -90,14 +94,30 @@ def title_matches(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
     return plays.join(catalog.hint("shuffle_hash"), plays["song"] == catalog["title"], "inner")
 
 
-def songplay_rows(plays: DataFrame, staged_songs: DataFrame, checked: bool = False) -> DataFrame:
-    """Distinct songplays payload 8-tuples, without ids.
+def _partitions_for(plays: DataFrame) -> int | None:
+    """How many shuffle partitions a large log needs, or None where the session's number will do.
+
+    That number is fixed, so without this the tasks would grow with the log.
+    """
+    if plays.isStreaming:
+        return None
+    needed = math.ceil(plays.count() / PLAYS_PER_TASK)
+    return needed if needed > int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
-    Few of them are repeats, so they are dealt out by key before repeats are dropped: a task then
+
+def _distinct_songplays(plays: DataFrame, staged_songs: DataFrame,
+                        partitions: int | None) -> DataFrame:
+    """Few rows are repeats, so they are dealt out by key before repeats are dropped: a task then
     keeps the rows of one shuffle partition in memory, not all that its part of the log matches.
     """
     rows = _project(title_matches(plays, staged_songs), SONGPLAY_COLUMNS)
-    rows = rows.repartition("start_time", "session_id", "song_id").distinct()
+    number = [partitions] if partitions else []
+    return rows.repartition(*number, "start_time", "session_id", "song_id").distinct()
+
+
+def songplay_rows(plays: DataFrame, staged_songs: DataFrame, checked: bool = False) -> DataFrame:
+    """Distinct songplays payload 8-tuples, without ids."""
+    rows = _distinct_songplays(plays, staged_songs, _partitions_for(plays))
     return _guard(rows, SONGPLAYS, checked)
 
 

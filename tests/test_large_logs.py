@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from encore.operators import constraints
+from encore.operators import star as star_builders
 from encore.plans import audits, star, stored
 from encore.schema import TIME
 from encore.sources.catalog import Warehouse
@@ -17,6 +20,20 @@ def test_rows_are_dealt_out_before_repeats_are_grouped(spark, data_dirs, capsys,
     assert plan[:plan.index("Exchange")].count("HashAggregate") == 2
 
 
+def _few_plays_per_task(spark, folder, monkeypatch):
+    """The plays and songs of a log that needs more tasks than the session's setting, and how many."""
+    monkeypatch.setattr(star_builders, "PLAYS_PER_TASK", 20)
+    plays = star.plays(spark, folder)
+    needed = math.ceil(plays.count() / 20)
+    assert needed > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return plays, star.staged_songs(spark, folder), needed
+
+
+def test_repeats_of_a_larger_log_are_dropped_by_more_tasks(spark, data_dirs, monkeypatch):
+    plays, songs, needed = _few_plays_per_task(spark, data_dirs["sf0.001"], monkeypatch)
+    assert star_builders.songplay_rows(plays, songs).rdd.getNumPartitions() == needed
+
+
 def test_plays_are_matched_to_titles_without_sorting_them(spark, data_dirs, capsys):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
