@@ -124,6 +124,7 @@ def songplay_rows(plays: DataFrame, staged_songs: DataFrame, checked: bool = Fal
 def build_songplays(plays: DataFrame, staged_songs: DataFrame, checked: bool = True,
                     start: int = 0) -> DataFrame:
     """The songplays fact with dense ids ``start .. start + n - 1``."""
-    fact = with_dense_id(songplay_rows(plays, staged_songs), SONGPLAY_PAYLOAD,
-                         "id", "bigint", start)
+    partitions = _partitions_for(plays)
+    fact = with_dense_id(_distinct_songplays(plays, staged_songs, partitions), SONGPLAY_PAYLOAD,
+                         "id", "bigint", start, partitions)
     return _guard(fact, SONGPLAYS, checked)

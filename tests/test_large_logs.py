@@ -34,6 +34,11 @@ def test_repeats_of_a_larger_log_are_dropped_by_more_tasks(spark, data_dirs, mon
     assert star_builders.songplay_rows(plays, songs).rdd.getNumPartitions() == needed
 
 
+def test_ids_of_a_larger_log_are_given_by_more_tasks(spark, data_dirs, monkeypatch):
+    plays, songs, needed = _few_plays_per_task(spark, data_dirs["sf0.001"], monkeypatch)
+    assert star_builders.build_songplays(plays, songs).rdd.getNumPartitions() == needed
+
+
 def test_plays_are_matched_to_titles_without_sorting_them(spark, data_dirs, capsys):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
